@@ -68,7 +68,15 @@ def reference_sql(
     body = statement(name)
     upstream = MODEL_ORDER[: MODEL_ORDER.index(name)] if name in MODEL_ORDER else MODEL_ORDER
     ctes = ",\n".join(f"{m} AS (\n{statement(m).strip()}\n)" for m in upstream)
-    text = (f"WITH {ctes}\n" if ctes else "") + body
+    lines = body.strip().splitlines()
+    comments = [line for line in lines if line.startswith("--")]
+    query = "\n".join(line for line in lines if not line.startswith("--"))
+    if ctes and query.upper().startswith("WITH "):
+        # The statement's own common table expressions follow the models'.
+        text = f"WITH {ctes},\n{query[len('WITH '):]}"
+    else:
+        text = (f"WITH {ctes}\n" if ctes else "") + query
+    text = "\n".join(comments + [text]) + "\n"
     return (
         text.replace("__TRIM_CHARS__", f"({TRIM_CHARS_SQL})")
         .replace("__AS_OF__", as_of_sql)
