@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import reports
+from carepulse.operators import profiling, quality, reports, scorecards, sketches
 from carepulse.plans.warehouse import Warehouse
 from carepulse.session import configure
 
@@ -200,3 +200,112 @@ def completed_by_specialty(spark: SparkSession, source: str) -> DataFrame:
 
 def completion_rate_by_type(spark: SparkSession, source: str) -> DataFrame:
     return reports.completion_rate_by_type(model(spark, source, "gold_medical_performance"))
+
+
+# --- data quality ------------------------------------------------------------------------
+
+
+def check_unique(spark: SparkSession, source: str) -> DataFrame:
+    return quality.staged_duplicate_keys(open_warehouse(spark, source))
+
+
+def check_not_null(spark: SparkSession, source: str) -> DataFrame:
+    return quality.asserted_not_null(open_warehouse(spark, source))
+
+
+def check_accepted_values(spark: SparkSession, source: str) -> DataFrame:
+    return quality.values_outside_domains(open_warehouse(spark, source))
+
+
+def check_accepted_range(spark: SparkSession, source: str) -> DataFrame:
+    return quality.negative_invoices(model(spark, source, "stg_billing"))
+
+
+def quality_report(spark: SparkSession, source: str) -> DataFrame:
+    return quality.quality_report(open_warehouse(spark, source))
+
+
+def orphan_billings(spark: SparkSession, source: str) -> DataFrame:
+    return quality.orphan_billings(model(spark, source, "gold_financial_analytics"))
+
+
+def orphan_appointments(spark: SparkSession, source: str) -> DataFrame:
+    return quality.orphan_appointments(model(spark, source, "gold_medical_performance"))
+
+
+def revenue_source_counts(spark: SparkSession, source: str) -> DataFrame:
+    return quality.revenue_source_counts(model(spark, source, "gold_financial_analytics"))
+
+
+def year_range(spark: SparkSession, source: str) -> DataFrame:
+    return quality.year_range(model(spark, source, "gold_financial_analytics"))
+
+
+def doctors_missing_from_medical(spark: SparkSession, source: str) -> DataFrame:
+    w = open_warehouse(spark, source)
+    return quality.doctors_missing_from_medical(w["gold_financial_analytics"], w["gold_medical_performance"])
+
+
+# --- profiling ---------------------------------------------------------------------------
+
+
+def profile_columns(spark: SparkSession, source: str) -> DataFrame:
+    return profiling.profile_columns(open_warehouse(spark, source).raw)
+
+
+def case_variants(spark: SparkSession, source: str) -> DataFrame:
+    return profiling.case_variants(open_warehouse(spark, source).raw)
+
+
+def format_census(spark: SparkSession, source: str) -> DataFrame:
+    return profiling.format_census(open_warehouse(spark, source).raw)
+
+
+def relationship_orphans(spark: SparkSession, source: str) -> DataFrame:
+    return profiling.relationship_orphans(open_warehouse(spark, source))
+
+
+def dependency_violations(spark: SparkSession, source: str) -> DataFrame:
+    raw = open_warehouse(spark, source).raw
+    return profiling.dependency_violations(raw["appointments"], raw["billing"])
+
+
+def billing_coverage(spark: SparkSession, source: str) -> DataFrame:
+    w = open_warehouse(spark, source)
+    return profiling.billing_coverage(w["stg_appointments"], w["stg_billing"])
+
+
+def reconcile_layers(spark: SparkSession, source: str) -> DataFrame:
+    return profiling.reconcile_layers(open_warehouse(spark, source))
+
+
+# --- combined views and sketches ---------------------------------------------------------
+
+
+def clinic_month_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    w = open_warehouse(spark, source)
+    return scorecards.clinic_month_scorecard(w["gold_financial_analytics"], w["gold_medical_performance"])
+
+
+def doctor_activity_summary(spark: SparkSession, source: str) -> DataFrame:
+    w = open_warehouse(spark, source)
+    return scorecards.doctor_activity_summary(
+        w["stg_doctors"], w["stg_appointments"], w["fact_billing"], w["fact_appointment_treatments"]
+    )
+
+
+def completed_without_invoice(spark: SparkSession, source: str) -> DataFrame:
+    w = open_warehouse(spark, source)
+    return scorecards.completed_without_invoice(w["stg_appointments"], w["stg_billing"])
+
+
+def uninsured_patients_share(spark: SparkSession, source: str) -> DataFrame:
+    return scorecards.uninsured_patients_share(model(spark, source, "stg_patients"))
+
+
+def approx_distinct_patients_by_clinic_month(spark: SparkSession, source: str) -> DataFrame:
+    return sketches.approx_distinct_patients_by_clinic_month(model(spark, source, "stg_appointments"))
+
+
+def approx_invoice_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    return sketches.approx_invoice_amount_quantiles(model(spark, source, "gold_financial_analytics"))

@@ -36,6 +36,7 @@ def local_session(app_name: str = "carepulse", cores: str = "*", shuffle_partiti
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in REQUIRED_SETTINGS.items():
         builder = builder.config(key, value)

@@ -40,5 +40,5 @@ def test_report_matches_sql(spark, medium_dir, name):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_sql_on_odd_rows(spark, name):
-    odd = str(data_root().parent / "odd") if not (data_root() / "odd").exists() else str(data_root() / "odd")
+    odd = str(data_root() / "odd")
     assert_same_rows(getattr(jobs, name)(spark, odd), odd, reference_sql(name))
