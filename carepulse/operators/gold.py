@@ -23,6 +23,38 @@ from carepulse.operators.star import calendar_parts
 
 GOLD_PARTITION_COLUMNS = ("year", "month")
 
+# Column order of the two gold tables.
+GOLD_COLUMNS = {
+    "gold_financial_analytics": [
+        "year",
+        "month",
+        "clinic_name",
+        "clinic_city",
+        "doctor_id",
+        "doctor_name",
+        "billing_id",
+        "total_amount",
+        "insurance_amount",
+        "copay_amount",
+        "payment_method",
+        "revenue_source",
+        "_updated_at",
+    ],
+    "gold_medical_performance": [
+        "date_id",
+        "year",
+        "month",
+        "clinic_name",
+        "clinic_city",
+        "doctor_name",
+        "doctor_specialty",
+        "appointment_id",
+        "status",
+        "appointment_type",
+        "_updated_at",
+    ],
+}
+
 
 def run_timestamp(run_ts: dt.datetime | str | None) -> Column:
     """A fixed run time, or the query's current timestamp when none is given."""

@@ -14,6 +14,9 @@ from carepulse.functions.cleaning import TRIM_CHARACTERS
 
 SQL_DIR = Path(__file__).resolve().parent
 
+# Statements of jobs that live outside the operators, each beside its own code.
+SQL_DIRS = (SQL_DIR, SQL_DIR.parent / "plans", SQL_DIR.parent / "streaming")
+
 # Models in dependency order; each may read the raw views and the models before it.
 MODEL_ORDER = (
     "stg_clinics",
@@ -52,11 +55,15 @@ DEFAULT_RUN_TS_SQL = "CAST(current_date AS TIMESTAMP)"
 
 def statement(name: str) -> str:
     """The SQL file ``<name>.sql`` as written."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    for folder in SQL_DIRS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(f"no SQL statement named {name!r}")
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for folder in SQL_DIRS for p in folder.glob("*.sql"))
 
 
 def reference_sql(

@@ -13,8 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.operators import profiling, quality, reports, scorecards, sketches
+from carepulse.plans import loading, warehouse
 from carepulse.plans.warehouse import Warehouse
-from carepulse.session import configure
+from carepulse.session import configure, scratch_path
+from carepulse.sources.extracts import read_extracts
+from carepulse.streaming import jobs as streams
 
 
 def open_warehouse(
@@ -309,3 +312,49 @@ def approx_distinct_patients_by_clinic_month(spark: SparkSession, source: str) -
 
 def approx_invoice_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return sketches.approx_invoice_amount_quantiles(model(spark, source, "gold_financial_analytics"))
+
+
+# --- loading and building ----------------------------------------------------------------
+
+
+def load_raw_extracts(spark: SparkSession, source: str) -> DataFrame:
+    """Load the extracts into a new raw folder under the session's checkpoint root."""
+    configure(spark)
+    return loading.load_raw_extracts(spark, source, scratch_path(spark, "raw-extracts"))
+
+
+def build_warehouse(spark: SparkSession, source: str) -> DataFrame:
+    """Build all 24 models into a new warehouse folder under the checkpoint root."""
+    configure(spark)
+    day = run_day()
+    return warehouse.build_warehouse(
+        spark,
+        read_extracts(spark, source),
+        scratch_path(spark, "warehouse"),
+        as_of=day,
+        run_ts=dt.datetime.combine(day, dt.time()),
+    )
+
+
+# --- streams -----------------------------------------------------------------------------
+
+
+def streaming_appointment_staging(spark: SparkSession, source: str) -> DataFrame:
+    """Stage the appointments extract as a stream until it is consumed; return the table."""
+    base = scratch_path(spark, "appointment-staging")
+    streams.stage_appointments_continuously(spark, source, f"{base}/table", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/table")
+
+
+def streaming_completed_by_clinic_month(spark: SparkSession, source: str) -> DataFrame:
+    base = scratch_path(spark, "completed-by-clinic-month")
+    streams.count_completed_continuously(spark, source, f"{base}/table", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/table").select("year", "month", "clinic_name", "completed_appointments")
+
+
+def streaming_revenue_by_clinic_month(spark: SparkSession, source: str) -> DataFrame:
+    base = scratch_path(spark, "revenue-by-clinic-month")
+    streams.sum_revenue_continuously(
+        spark, source, f"{base}/table", f"{base}/checkpoint", periods_path=f"{base}/appointment-periods"
+    )
+    return spark.read.parquet(f"{base}/table").select("clinic_name", "year", "month", "revenue")

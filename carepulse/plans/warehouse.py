@@ -11,12 +11,11 @@ recomputed, and lineage is cut at every layer.
 from __future__ import annotations
 
 import datetime as dt
-import warnings
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from carepulse.operators import entities, gold, staging, star
 from carepulse.sources.extracts import read_extracts
@@ -128,11 +127,20 @@ class Warehouse:
 
         Staging models are views over the raw tables, so they need ``raw``.
         """
-        stored = {
-            name: read_table(spark, table_path(root, name))
-            for name, layer in MODEL_LAYERS.items()
-            if layer != "staging"
-        }
+        stored = {}
+        for name, layer in MODEL_LAYERS.items():
+            if layer == "staging":
+                continue
+            df = read_table(spark, table_path(root, name))
+            if name in gold.GOLD_COLUMNS:
+                # Partition folders come back as trailing int columns; restore type and order.
+                df = df.select(
+                    *[
+                        F.col(c).cast("long").alias(c) if c in gold.GOLD_PARTITION_COLUMNS else F.col(c)
+                        for c in gold.GOLD_COLUMNS[name]
+                    ]
+                )
+            stored[name] = df
         return cls(raw, stored=stored)
 
     def model(self, name: str) -> DataFrame:
@@ -194,17 +202,3 @@ def build_warehouse(
             counts[name] = counts["int_" + name[len("stg_"):]]
     rows = [(MODEL_LAYERS[n], n, counts[n]) for n in MODEL_LAYERS]
     return spark.createDataFrame(rows, BUILD_REPORT_SCHEMA)
-
-
-def warn_missing(name: str, source: str) -> None:
-    warnings.warn(f"extract {name!r} not found under {source}; skipped", stacklevel=2)
-
-
-__all__ = [
-    "MODEL_LAYERS",
-    "PARTITIONING",
-    "Warehouse",
-    "build_warehouse",
-    "table_path",
-    "BooleanType",
-]
