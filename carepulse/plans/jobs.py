@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import profiling, quality, reports, scorecards, sketches
+from carepulse.operators import identity, no_show, profiling, quality, reports, scorecards, sketches
 from carepulse.plans import loading, warehouse
 from carepulse.plans.warehouse import Warehouse
 from carepulse.session import configure, scratch_path
@@ -358,3 +358,15 @@ def streaming_revenue_by_clinic_month(spark: SparkSession, source: str) -> DataF
         spark, source, f"{base}/table", f"{base}/checkpoint", periods_path=f"{base}/appointment-periods"
     )
     return spark.read.parquet(f"{base}/table").select("clinic_name", "year", "month", "revenue")
+
+
+# --- patients and attendance -------------------------------------------------------------
+
+
+def patient_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
+    return identity.patient_identity_clusters(model(spark, source, "stg_patients"))
+
+
+def no_show_model(spark: SparkSession, source: str, as_of: dt.date | str = no_show.DEFAULT_AS_OF) -> DataFrame:
+    w = open_warehouse(spark, source)
+    return no_show.no_show_model(w["stg_appointments"], w["stg_patients"], w["stg_doctors"], as_of)
