@@ -1,7 +1,7 @@
 """Loading a delivery of extracts into raw tables.
 
 Each extract found is stored unchanged as an all-text Parquet table, fully replacing the
-previous load, and its rows are counted while it is written.  A missing extract is
+previous load, and its stored rows are counted from the written files.  A missing extract is
 reported and skipped, leaving any earlier raw table of that name in place.
 """
 
@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from carepulse.session import configure
@@ -44,11 +43,10 @@ def load_raw_extracts(spark: SparkSession, source: str, raw_dir: str, fmt: str =
             warnings.warn(f"extract {name!r} not found under {source}; skipped", stacklevel=2)
             rows.append((name, None, False))
             continue
-        observation = Observation()
-        df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            raw_table_path(raw_dir, name)
-        )
-        rows.append((name, int(observation.get["rows"]), True))
+        path = raw_table_path(raw_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        # Row counts come from the written Parquet footers: no second pass over the data.
+        rows.append((name, spark.read.parquet(path).count(), True))
     return spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -159,11 +159,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def _store(df: DataFrame, path: str, partition_by) -> tuple[DataFrame, int]:
-    """Replace the table at ``path`` and count its rows while writing."""
-    observation = Observation()
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    stored = replace_table(observed, path, partition_by)
-    return stored, int(observation.get["rows"])
+    """Replace the table at ``path``; return the stored table and its row count.
+
+    The count is read from the written files' Parquet footers, so it costs no second pass
+    over the data.  (Counting through a DataFrame observation would do the same during the
+    write, but it leaves the session unable to run later ML jobs in this Spark version.)
+    """
+    stored = replace_table(df, path, partition_by)
+    return stored, stored.count()
 
 
 def build_warehouse(
