@@ -49,12 +49,65 @@ MODEL_LAYERS = {
     "gold_medical_performance": "gold",
 }
 
-# Gold tables are stored by period so that readers of a month skip the other folders.
+# Storage layout.  Normalised tables and the patient dimension are stored per delivery, so a
+# later delivery appends its own folder and a rerun replaces only that folder.  Tables keyed
+# by appointment are stored by the period (year, month) of the appointment date, so readers
+# of a month skip the other folders and a refresh rewrites only the periods it touches.
+DELIVERY_COLUMN = "delivery"
+BASE_DELIVERY = "base"
+PERIOD_COLUMNS = gold.GOLD_PARTITION_COLUMNS
+DELIVERY_TABLES = (
+    "int_clinics",
+    "int_doctors",
+    "int_patients",
+    "int_treatments_catalog",
+    "int_appointments",
+    "int_appointment_treatments",
+    "int_billing",
+    "dim_patient",
+)
+PERIOD_TABLES = (
+    "dim_appointments",
+    "fact_billing",
+    "fact_appointment_treatments",
+    "gold_financial_analytics",
+    "gold_medical_performance",
+)
 PARTITIONING = {
-    "gold_financial_analytics": gold.GOLD_PARTITION_COLUMNS,
-    "gold_medical_performance": gold.GOLD_PARTITION_COLUMNS,
+    **{name: (DELIVERY_COLUMN,) for name in DELIVERY_TABLES},
+    **{name: PERIOD_COLUMNS for name in PERIOD_TABLES},
 }
 
+
+def storage_frame(name: str, df: DataFrame, delivery: str = BASE_DELIVERY) -> DataFrame:
+    """A model with the partition columns of its storage layout added.
+
+    Period-partitioned tables are rebalanced on their period first, so each period is
+    written by a few right-sized tasks instead of a file per task and period.
+    """
+    if name in DELIVERY_TABLES:
+        return df.withColumn(DELIVERY_COLUMN, F.lit(delivery))
+    if name in PERIOD_TABLES:
+        if name not in gold.GOLD_COLUMNS:
+            parts = star.calendar_parts("date_id")
+            df = df.withColumns({c: parts[c] for c in PERIOD_COLUMNS})
+        return df.hint("rebalance", *PERIOD_COLUMNS)
+    return df
+
+
+def model_view(name: str, stored: DataFrame) -> DataFrame:
+    """A stored table with its storage-only columns removed and partition columns typed."""
+    if name in gold.GOLD_COLUMNS:
+        return stored.select(
+            *[
+                F.col(c).cast("long").alias(c) if c in PERIOD_COLUMNS else F.col(c)
+                for c in gold.GOLD_COLUMNS[name]
+            ]
+        )
+    hidden = {DELIVERY_COLUMN} if name in DELIVERY_TABLES else set(PERIOD_COLUMNS) if name in PERIOD_TABLES else set()
+    return stored.select(*[c for c in stored.columns if c not in hidden])
+
+
 BUILD_REPORT_SCHEMA = StructType(
     [
         StructField("layer", StringType(), False),
@@ -127,20 +180,11 @@ class Warehouse:
 
         Staging models are views over the raw tables, so they need ``raw``.
         """
-        stored = {}
-        for name, layer in MODEL_LAYERS.items():
-            if layer == "staging":
-                continue
-            df = read_table(spark, table_path(root, name))
-            if name in gold.GOLD_COLUMNS:
-                # Partition folders come back as trailing int columns; restore type and order.
-                df = df.select(
-                    *[
-                        F.col(c).cast("long").alias(c) if c in gold.GOLD_PARTITION_COLUMNS else F.col(c)
-                        for c in gold.GOLD_COLUMNS[name]
-                    ]
-                )
-            stored[name] = df
+        stored = {
+            name: model_view(name, read_table(spark, table_path(root, name)))
+            for name, layer in MODEL_LAYERS.items()
+            if layer != "staging"
+        }
         return cls(raw, stored=stored)
 
     def model(self, name: str) -> DataFrame:
@@ -158,14 +202,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{MODEL_LAYERS[name]}/{name}"
 
 
-def _store(df: DataFrame, path: str, partition_by) -> tuple[DataFrame, int]:
-    """Replace the table at ``path``; return the stored table and its row count.
+def _store(name: str, df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Replace the table at ``path``; return the stored model and its row count.
 
     The count is read from the written files' Parquet footers, so it costs no second pass
     over the data.  (Counting through a DataFrame observation would do the same during the
     write, but it leaves the session unable to run later ML jobs in this Spark version.)
     """
-    stored = replace_table(df, path, partition_by)
+    stored = model_view(name, replace_table(storage_frame(name, df), path, PARTITIONING.get(name)))
     return stored, stored.count()
 
 
@@ -180,7 +224,9 @@ def build_warehouse(
 
     Staging models stay views; every other model is stored under ``out_dir`` as
     ``<layer>/<model>``, replacing the previous version, and later layers are built from the
-    stored tables of earlier ones.  Gold is partitioned by year and month.  A malformed
+    stored tables of earlier ones.  Normalised tables and the patient dimension are stored
+    as the base delivery; appointment marts and gold are partitioned by year and month of
+    the appointment, so ``refresh_warehouse`` can later merge deliveries.  A malformed
     value fails the build.  Rerunning with the same ``as_of`` and ``run_ts`` rewrites the
     same tables, so a stopped build is recovered by running it again.
     """
@@ -198,10 +244,21 @@ def build_warehouse(
             if model_layer != layer:
                 continue
             df = current.model(name) if layer != "intermediate" else computed.model(name)
-            stored[name], counts[name] = _store(df, table_path(out_dir, name), PARTITIONING.get(name))
+            stored[name], counts[name] = _store(name, df, table_path(out_dir, name))
     for name, layer in MODEL_LAYERS.items():
         if layer == "staging":
             # A staging model has exactly the rows of its normalised table.
             counts[name] = counts["int_" + name[len("stg_"):]]
     rows = [(MODEL_LAYERS[n], n, counts[n]) for n in MODEL_LAYERS]
     return spark.createDataFrame(rows, BUILD_REPORT_SCHEMA)
+
+
+def stored_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per model of a stored warehouse; staging models count as their normalised tables."""
+    stored = Warehouse.from_stored(spark, root)
+    counts = {name: stored.model(name).count() for name, layer in MODEL_LAYERS.items() if layer != "staging"}
+    rows = [
+        (layer, name, counts[name] if layer != "staging" else counts["int_" + name[len("stg_"):]])
+        for name, layer in MODEL_LAYERS.items()
+    ]
+    return spark.createDataFrame(rows, BUILD_REPORT_SCHEMA)
