@@ -25,10 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.operators.joins import bounded_broadcast
+from carepulse.session import checkpoint_root
 
 DEFAULT_AS_OF = "2024-10-01"
 HOLDOUT_MODULUS = 5
 
+# The regularised logistic loss converges well within this many iterations here.
+MAX_ITERATIONS = 25
+
 CATEGORICAL = ["appointment_type", "hour", "weekday", "month", "clinic_id", "gender", "insurance_state", "doctor_specialty"]
 NUMERIC = ["age", "age_squared"]
 
@@ -88,7 +92,7 @@ def _pipeline() -> Pipeline:
             StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=encoded + NUMERIC, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001, standardization=True),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=MAX_ITERATIONS, regParam=0.001, standardization=True),
         ]
     )
 
@@ -105,16 +109,25 @@ def no_show_model(
     (1 missed, 0 attended, NULL when open) and no_show_probability in [0, 1].
     """
     cutoff = F.lit(str(as_of)).cast("date")
-    features = appointment_features(stg_appointments, stg_patients, stg_doctors)
     number = F.regexp_replace("appointment_id", r"[^0-9]", "")
     held_out = F.when(number != "", (number.cast("decimal(38,0)") % HOLDOUT_MODULUS) == 0).otherwise(F.lit(False))
     status = F.col("status")
-    labelled = features.where(status.isin("completed", "no_show") & (F.col("scheduled_date") < cutoff)).select(
-        "*", (status == "no_show").cast("int").alias("label"), held_out.alias("holdout")
-    )
-    open_rows = features.where((status == "scheduled") & (F.col("scheduled_date") >= cutoff)).select(
-        "*", F.lit(None).cast("int").alias("label"), F.lit(False).alias("holdout")
+    is_labelled = status.isin("completed", "no_show") & (F.col("scheduled_date") < cutoff)
+    is_open = (status == "scheduled") & (F.col("scheduled_date") >= cutoff)
+    # The rows to learn from and to score are computed once and checkpointed to the shared
+    # checkpoint folder: every ML stage reads them, and a lost executor resumes from there.
+    checkpoint_root(stg_appointments.sparkSession)
+    rows = (
+        appointment_features(stg_appointments.where(is_labelled | is_open), stg_patients, stg_doctors)
+        .select(
+            "*",
+            F.when(is_labelled, (status == "no_show").cast("int")).alias("label"),
+            (is_labelled & held_out).alias("holdout"),
+        )
+        .checkpoint(eager=True)
     )
+    labelled = rows.where(F.col("label").isNotNull())
+    open_rows = rows.where(F.col("label").isNull())
     model = _pipeline().fit(labelled.where(~F.col("holdout")))
     to_score = labelled.where(F.col("holdout")).unionByName(open_rows)
     return model.transform(to_score).select(

@@ -166,27 +166,31 @@ def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
     columns and accepted values on the revenue source; one row per rule.
 
     failures counts distinct repeated values for unique, NULL rows for not_null and
-    distinct values outside the list for accepted_values.
+    distinct values outside the list for accepted_values.  Each table is read once: one
+    grouping by its key yields the key's repeats and NULLs (the NULL key is its own group)
+    together with the NULLs of the table's other asserted columns.
     """
     parts = []
     for table, key in PRIMARY_KEYS.items():
-        df = models[table]
-        parts.append(
-            df.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .agg(count_where(F.col("n") > 1).alias("failures"))
-            .select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), F.lit("unique").alias("rule"), "failures")
+        extra = [c for t, c in extra_not_null(table)]
+        per_key = models[table].groupBy(key).agg(
+            F.count(F.lit(1)).alias("n"),
+            *[count_where(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(extra)],
         )
-        not_null = [key] + [c for t, c in EXTRA_NOT_NULL if t == table]
-        parts.append(
-            check_not_null(df, not_null).select(
-                F.lit(table).alias("table_name"),
-                "column_name",
-                F.lit("not_null").alias("rule"),
-                F.col("null_rows").alias("failures"),
-            )
+        is_null_key = F.col(key).isNull()
+        totals = per_key.agg(
+            count_where(~is_null_key & (F.col("n") > 1)).alias("unique_failures"),
+            F.coalesce(F.sum(F.when(is_null_key, F.col("n"))), F.lit(0)).cast("long").alias("null_failures"),
+            *[F.coalesce(F.sum(f"null_{i}"), F.lit(0)).cast("long").alias(f"extra_{i}") for i in range(len(extra))],
         )
+        rules = [
+            F.struct(F.lit(key).alias("column_name"), F.lit("unique").alias("rule"), F.col("unique_failures").alias("failures")),
+            F.struct(F.lit(key).alias("column_name"), F.lit("not_null").alias("rule"), F.col("null_failures").alias("failures")),
+        ] + [
+            F.struct(F.lit(c).alias("column_name"), F.lit("not_null").alias("rule"), F.col(f"extra_{i}").alias("failures"))
+            for i, c in enumerate(extra)
+        ]
+        parts.append(totals.select(F.lit(table).alias("table_name"), F.inline(F.array(*rules))))
     for table, column, values in ACCEPTED_VALUES_RULES:
         parts.append(
             check_accepted_values(models[table], column, values)
@@ -202,6 +206,11 @@ def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
+def extra_not_null(table: str) -> list[tuple[str, str]]:
+    """The further not-NULL assertions on ``table``."""
+    return [(t, c) for t, c in EXTRA_NOT_NULL if t == table]
+
+
 # --- audits on the gold tables -----------------------------------------------------------
 
 

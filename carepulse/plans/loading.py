@@ -8,6 +8,7 @@ reported and skipped, leaving any earlier raw table of that name in place.
 from __future__ import annotations
 
 import warnings
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -15,6 +16,9 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from carepulse.session import configure
 from carepulse.sources.extracts import EXTRACT_NAMES, try_read_extract
 
+# Extracts written at the same time.
+CONCURRENT_LOADS = 4
+
 LOAD_REPORT_SCHEMA = StructType(
     [
         StructField("table_name", StringType(), False),
@@ -36,17 +40,23 @@ def load_raw_extracts(spark: SparkSession, source: str, raw_dir: str, fmt: str =
     identical raw tables.
     """
     configure(spark)
-    rows = []
-    for name in EXTRACT_NAMES:
-        df = try_read_extract(spark, source, name, fmt)
+    found = {name: try_read_extract(spark, source, name, fmt) for name in EXTRACT_NAMES}
+    for name, df in found.items():
         if df is None:
             warnings.warn(f"extract {name!r} not found under {source}; skipped", stacklevel=2)
-            rows.append((name, None, False))
-            continue
+
+    def store(name: str) -> tuple[str, int | None, bool]:
+        df = found[name]
+        if df is None:
+            return (name, None, False)
         path = raw_table_path(raw_dir, name)
         df.write.mode("overwrite").parquet(path)
         # Row counts come from the written Parquet footers: no second pass over the data.
-        rows.append((name, spark.read.parquet(path).count(), True))
+        return (name, spark.read.parquet(path).count(), True)
+
+    # The extracts are independent, so they are written as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=CONCURRENT_LOADS) as pool:
+        rows = list(pool.map(store, EXTRACT_NAMES))
     return spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
 

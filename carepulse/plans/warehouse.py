@@ -11,6 +11,7 @@ recomputed, and lineage is cut at every layer.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,6 +109,10 @@ def model_view(name: str, stored: DataFrame) -> DataFrame:
     return stored.select(*[c for c in stored.columns if c not in hidden])
 
 
+# Tables of one layer written at the same time.  Small dimensions then share the cluster
+# with the large facts instead of waiting for them.
+CONCURRENT_WRITES = 4
+
 BUILD_REPORT_SCHEMA = StructType(
     [
         StructField("layer", StringType(), False),
@@ -238,13 +243,15 @@ def build_warehouse(
     stored: dict[str, DataFrame] = {}
     counts: dict[str, int] = {}
     for layer in ("intermediate", "marts", "gold"):
-        # Each layer reads the stored tables of the layers before it.
-        current = Warehouse(raw, as_of=as_of, run_ts=run_ts, stored=stored)
-        for name, model_layer in MODEL_LAYERS.items():
-            if model_layer != layer:
-                continue
-            df = current.model(name) if layer != "intermediate" else computed.model(name)
-            stored[name], counts[name] = _store(name, df, table_path(out_dir, name))
+        # Each layer reads the stored tables of the layers before it; the tables of one
+        # layer are independent, so their writes run as concurrent Spark jobs.
+        current = computed if layer == "intermediate" else Warehouse(raw, as_of=as_of, run_ts=run_ts, stored=stored)
+        names = [n for n, model_layer in MODEL_LAYERS.items() if model_layer == layer]
+        plans = {n: current.model(n) for n in names}
+        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+            done = dict(zip(names, pool.map(lambda n: _store(n, plans[n], table_path(out_dir, n)), names)))
+        for name in names:
+            stored[name], counts[name] = done[name]
     for name, layer in MODEL_LAYERS.items():
         if layer == "staging":
             # A staging model has exactly the rows of its normalised table.

@@ -36,7 +36,7 @@ def stored_rows(spark, root):
     return {n: normalised([tuple(r) for r in stored.model(n).collect()]) for n in names}
 
 
-@pytest.mark.parametrize("folder", ["sf0.001"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_refresh_equals_full_rebuild_and_is_idempotent(spark, folder):
     scratch = Path(tempfile.mkdtemp(prefix="carepulse-refresh-"))
     split_delivery(data_root() / folder, scratch / "first", scratch / "second", 0.8)
