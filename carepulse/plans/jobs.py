@@ -78,6 +78,33 @@ def stg_billing(spark: SparkSession, source: str) -> DataFrame:
     return model(spark, source, "stg_billing")
 
 
+def int_clinics(spark: SparkSession, source: str) -> DataFrame:
+    return model(spark, source, "int_clinics")
+
+def int_doctors(spark: SparkSession, source: str) -> DataFrame:
+    return model(spark, source, "int_doctors")
+
+def int_patients(spark: SparkSession, source: str) -> DataFrame:
+    return model(spark, source, "int_patients")
+
+def int_treatments_catalog(spark: SparkSession, source: str) -> DataFrame:
+    return model(spark, source, "int_treatments_catalog")
+
+def int_appointments(spark: SparkSession, source: str) -> DataFrame:
+    return model(spark, source, "int_appointments")
+
+def int_appointment_treatments(spark: SparkSession, source: str) -> DataFrame:
+    return model(spark, source, "int_appointment_treatments")
+
+def int_billing(spark: SparkSession, source: str) -> DataFrame:
+    return model(spark, source, "int_billing")
+
+def dim_clinic(spark: SparkSession, source: str) -> DataFrame:
+    return model(spark, source, "dim_clinic")
+
+def dim_doctor(spark: SparkSession, source: str) -> DataFrame:
+    return model(spark, source, "dim_doctor")
+
 def dim_patient(spark: SparkSession, source: str, as_of: dt.date | str | None = None) -> DataFrame:
     return model(spark, source, "dim_patient", as_of=as_of)
 
