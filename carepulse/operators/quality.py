@@ -161,14 +161,25 @@ def negative_invoices(stg_billing: DataFrame) -> DataFrame:
     return check_accepted_range(stg_billing, "total_amount", low=0, keep=["billing_id", "total_amount"])
 
 
-def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
+# A further rule: table, column, rule (unique, not_null or accepted_values), the accepted
+# values (for accepted_values) and the severity reported when it fails (fail or warn).
+QualityRule = tuple[str, str, str, Sequence[str], str]
+
+# Rules proposed for the warehouse that should warn rather than fail, for example a clinic
+# whose trade name is missing: the row is still usable, but the reports group it as NULL.
+ADVISORY_RULES: tuple[QualityRule, ...] = (("dim_clinic", "clinic_name", "not_null", (), "warn"),)
+
+
+def quality_report(models: Mapping[str, DataFrame], extra_rules: Sequence[QualityRule] = ()) -> DataFrame:
     """The 53 assertions: unique and not_null on every model's key, not_null on four gold
     columns and accepted values on the revenue source; one row per rule.
 
     failures counts distinct repeated values for unique, NULL rows for not_null and
-    distinct values outside the list for accepted_values.  Each table is read once: one
-    grouping by its key yields the key's repeats and NULLs (the NULL key is its own group)
-    together with the NULLs of the table's other asserted columns.
+    distinct values outside the list for accepted_values; status is pass when there are
+    none, else fail.  Each table is read once: one grouping by its key yields the key's
+    repeats and NULLs (the NULL key is its own group) together with the NULLs of the
+    table's other asserted columns.  ``extra_rules`` (such as ``ADVISORY_RULES``) add rows
+    whose failing status is their own severity, so a rule can warn instead of failing.
     """
     parts = []
     for table, key in PRIMARY_KEYS.items():
@@ -203,7 +214,34 @@ def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
     report = _union(parts).withColumn("failures", F.col("failures").cast("long"))
-    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    report = report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    if extra_rules:
+        report = report.unionByName(_extra_rule_results(models, extra_rules))
+    return report
+
+
+def _extra_rule_results(models: Mapping[str, DataFrame], rules: Sequence[QualityRule]) -> DataFrame:
+    parts = []
+    for table, column, rule, values, severity in rules:
+        df, c = models[table], F.col(column)
+        if rule == "unique":
+            failures = df.where(c.isNotNull()).groupBy(c).count().agg(count_where(F.col("count") > 1).alias("failures"))
+        elif rule == "not_null":
+            failures = df.agg(count_where(c.isNull()).alias("failures"))
+        elif rule == "accepted_values":
+            failures = check_accepted_values(df, column, values).agg(F.count(F.lit(1)).alias("failures"))
+        else:
+            raise ValueError(f"unknown rule {rule!r}")
+        parts.append(
+            failures.select(
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.lit(rule).alias("rule"),
+                F.col("failures").cast("long").alias("failures"),
+                F.when(F.col("failures") == 0, "pass").otherwise(F.lit(severity)).alias("status"),
+            )
+        )
+    return _union(parts)
 
 
 def extra_not_null(table: str) -> list[tuple[str, str]]:

@@ -88,3 +88,12 @@ def test_plan_has_no_pairs_and_no_python(spark, small_dir, name):
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = plan_text(jobs.revenue_by_payment_method(spark, small_dir))
     assert "ReadSchema: struct<appointment_id:string,total_amount:string,payment_method:string>" in plan
+
+
+def test_advisory_rule_warns_instead_of_failing(example):
+    models = {name: example[name] for name in quality.PRIMARY_KEYS}
+    models["dim_clinic"] = example["dim_clinic"].withColumn("clinic_name", F.lit(None).cast("string"))
+    report = quality.quality_report(models, quality.ADVISORY_RULES).collect()
+    assert len(report) == 54
+    advisory = [r for r in report if r.column_name == "clinic_name"]
+    assert [(r.rule, r.failures, r.status) for r in advisory] == [("not_null", 2, "warn")]
