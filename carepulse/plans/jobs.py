@@ -384,7 +384,7 @@ def streaming_revenue_by_clinic_month(spark: SparkSession, source: str) -> DataF
     streams.sum_revenue_continuously(
         spark, source, f"{base}/table", f"{base}/checkpoint", periods_path=f"{base}/appointment-periods"
     )
-    return spark.read.parquet(f"{base}/table").select("clinic_name", "year", "month", "revenue")
+    return streams.read_running_revenue(spark, f"{base}/table")
 
 
 # --- patients and attendance -------------------------------------------------------------

@@ -5,9 +5,11 @@ stopped query restarts where it left off:
 
 * staging appends cleaned appointment rows to a Parquet table through the file sink, which
   records each committed batch and so never loses or repeats a row after a restart;
-* the monthly counters keep their running totals in the state store and rewrite their
-  small result table after every batch, so replaying a batch after a failure rewrites the
-  same table.
+* the completed-appointment counter keeps its running totals in the state store and
+  rewrites its small result table after every batch, so replaying a batch after a failure
+  rewrites the same table;
+* the revenue counter adds each batch to the previous totals and stores the result as a
+  version named by the batch id, so a replayed batch rewrites the same version.
 
 No watermark is set: every late row still counts in its own month, and the state holds one
 row per clinic and month, which stays small however long the stream runs.
@@ -15,7 +17,8 @@ row per clinic and month, which stays small however long the stream runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,7 +27,7 @@ from carepulse.functions.measures import MONEY_TOTAL
 from carepulse.operators import staging
 from carepulse.operators.joins import bounded_broadcast
 from carepulse.operators.reports import is_completed
-from carepulse.session import configure
+from carepulse.session import checkpoint_root, configure
 from carepulse.sources.extracts import read_extract
 from carepulse.streaming.sources import read_extract_stream
 
@@ -139,6 +142,20 @@ def count_completed_continuously(
     return _wait(writer.start(), available_now)
 
 
+# Appointment periods are stored in this many hash buckets of appointment_id, so a
+# micro-batch reads only the buckets its invoices refer to.
+PERIOD_BUCKETS = 64
+BUCKET_COLUMN = "id_bucket"
+BATCH_COLUMN = "batch_id"
+
+# Largest set of appointment ids of one micro-batch broadcast to the period lookup.
+BATCH_KEYS_BROADCAST_MAX_ROWS = 2_000_000
+
+
+def _bucket_of(appointment_id: Column) -> Column:
+    return F.pmod(F.xxhash64(appointment_id), F.lit(PERIOD_BUCKETS)).cast("int")
+
+
 def appointment_periods(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
     """Per appointment id: clinic name, year and month of each of its rows, with the number
     of rows (and doctor matches) that carry them, read whole from the extracts.
@@ -161,6 +178,70 @@ def appointment_periods(spark: SparkSession, source: str, fmt: str = "parquet")
     ).agg(F.count(F.lit(1)).alias("weight"))
 
 
+def store_appointment_periods(spark: SparkSession, source: str, path: str, fmt: str = "parquet") -> None:
+    """Store the appointment periods in hash-bucket folders of appointment_id."""
+    periods = appointment_periods(spark, source, fmt).withColumn(BUCKET_COLUMN, _bucket_of(F.col("appointment_id")))
+    periods.hint("rebalance", BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
+
+
+def _revenue_batch(spark: SparkSession, periods_path: str, totals_path: str):
+    """Add one micro-batch of invoices to the running revenue totals.
+
+    The batch's appointment ids pick the period buckets to read and are broadcast to keep
+    only their rows, so the large period table is neither shuffled nor read whole.  The
+    totals after batch N are stored as version N, computed from version N-1, so replaying
+    a batch after a failure rewrites the same version.
+    """
+    keys = ["clinic_name", "year", "month"]
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        invoices = batch.select("appointment_id", "total_amount").withColumn(BUCKET_COLUMN, _bucket_of(F.col("appointment_id")))
+        ids = invoices.select("appointment_id", BUCKET_COLUMN).distinct().checkpoint(eager=True)
+        buckets = [r[0] for r in ids.select(BUCKET_COLUMN).distinct().collect()]
+        periods = (
+            spark.read.parquet(periods_path)
+            .where(F.col(BUCKET_COLUMN).isin(buckets))
+            .join(bounded_broadcast(ids, BATCH_KEYS_BROADCAST_MAX_ROWS), ["appointment_id", BUCKET_COLUMN], "left_semi")
+            .drop(BUCKET_COLUMN)
+        )
+        weight = F.coalesce(F.col("weight"), F.lit(1))
+        delta = (
+            invoices.drop(BUCKET_COLUMN)
+            .join(periods, "appointment_id", "left")
+            .groupBy(*keys)
+            .agg(F.sum(F.col("total_amount") * weight).alias("revenue"))
+        )
+        previous = _totals_version(spark, totals_path, before=batch_id)
+        merged = delta if previous is None else previous.unionByName(delta)
+        totals = merged.groupBy(*keys).agg(F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"))
+        totals.write.mode("overwrite").parquet(f"{totals_path}/{BATCH_COLUMN}={batch_id}")
+
+    return add_batch
+
+
+def _totals_version(spark: SparkSession, totals_path: str, before: int | None = None) -> DataFrame | None:
+    """The latest stored totals (before batch ``before`` when given), or None."""
+    try:
+        versions = spark.read.parquet(totals_path)
+    except AnalysisException:
+        return None
+    if before is not None:
+        versions = versions.where(F.col(BATCH_COLUMN) < before)
+    latest = versions.agg(F.max(BATCH_COLUMN)).collect()[0][0]
+    if latest is None:
+        return None
+    return versions.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)
+
+
+def read_running_revenue(spark: SparkSession, totals_path: str) -> DataFrame:
+    """The current revenue per clinic name, year and month kept by the revenue stream."""
+    totals = _totals_version(spark, totals_path)
+    if totals is None:
+        schema = "clinic_name string, year bigint, month bigint, revenue decimal(20,2)"
+        return spark.createDataFrame([], schema)
+    return totals.select("clinic_name", "year", "month", "revenue")
+
+
 def sum_revenue_continuously(
     spark: SparkSession,
     source: str,
@@ -171,27 +252,21 @@ def sum_revenue_continuously(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep revenue per clinic name and appointment month current in ``sink`` while
-    invoices arrive as a stream.
+    """Keep revenue per clinic name and appointment month current under ``sink`` while
+    invoices arrive as a stream; read it with ``read_running_revenue``.
 
     The appointments' periods are stored once at ``periods_path`` and each micro-batch of
-    invoices looks them up, so an invoice arriving long after its visit still counts in
-    the visit's month.  An invoice with no appointment counts in the NULL group.
+    invoices looks up only its own appointment ids, so an invoice arriving long after its
+    visit still counts in the visit's month.  An invoice with no appointment counts in the
+    NULL group.
     """
     configure(spark)
-    appointment_periods(spark, source, fmt).write.mode("overwrite").parquet(periods_path)
-    periods = spark.read.parquet(periods_path)
+    checkpoint_root(spark)
+    store_appointment_periods(spark, source, periods_path, fmt)
     stream = read_extract_stream(spark, source, "billing", BILLING_COLUMNS, fmt, max_files_per_trigger)
-    invoices = staging.stg_billing(stream).select("appointment_id", "total_amount")
-    weight = F.coalesce(F.col("weight"), F.lit(1))
-    revenue = (
-        invoices.join(periods, "appointment_id", "left")
-        .groupBy("clinic_name", "year", "month")
-        .agg(F.sum(F.col("total_amount") * weight).cast(MONEY_TOTAL).alias("revenue"))
-    )
     writer = (
-        revenue.writeStream.outputMode("complete")
-        .foreachBatch(_rewrite_table(sink))
+        staging.stg_billing(stream)
+        .writeStream.foreachBatch(_revenue_batch(spark, periods_path, sink))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

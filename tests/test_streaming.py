@@ -69,7 +69,7 @@ def test_revenue_stream_restarts(spark, small_dir, landing):
     streams.sum_revenue_continuously(spark, str(landing), f"{out}/t", f"{out}/c", f"{out}/p", max_files_per_trigger=1)
     deliver(small_dir, landing, "billing", range(1, 4))
     streams.sum_revenue_continuously(spark, str(landing), f"{out}/t", f"{out}/c", f"{out}/p", max_files_per_trigger=1)
-    result = spark.read.parquet(f"{out}/t").select("clinic_name", "year", "month", "revenue")
+    result = streams.read_running_revenue(spark, f"{out}/t")
     assert_same_rows(result, small_dir, reference_sql("streaming_revenue_by_clinic_month"))
 
 
