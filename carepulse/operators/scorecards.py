@@ -123,7 +123,8 @@ def completed_without_invoice(stg_appointments: DataFrame, stg_billing: DataFram
         .select("appointment_id")
         .distinct()
     )
-    invoiced = stg_billing.select("appointment_id").where(F.col("appointment_id").isNotNull())
+    # De-duplicated map-side first, so an appointment with many invoices is one row.
+    invoiced = stg_billing.select("appointment_id").where(F.col("appointment_id").isNotNull()).distinct()
     return completed.join(invoiced, "appointment_id", "left_anti")
 
 
