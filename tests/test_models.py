@@ -6,10 +6,12 @@ import pytest
 
 from carepulse.operators.reference_sql import MODEL_ORDER, reference_sql
 from carepulse.plans import jobs
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, data_root
 
 
 @pytest.mark.parametrize("name", MODEL_ORDER)
-def test_model_matches_sql(spark, small_dir, name):
-    df = jobs.open_warehouse(spark, small_dir).model(name)
-    assert_same_rows(df, small_dir, reference_sql(name))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_model_matches_sql(spark, folder, name):
+    source = str(data_root() / folder)
+    df = jobs.open_warehouse(spark, source).model(name)
+    assert_same_rows(df, source, reference_sql(name))
