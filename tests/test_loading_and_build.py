@@ -88,6 +88,12 @@ def test_csv_round_trip_keeps_null_empty_and_na_apart(spark, small_dir, workdir)
 
     assert states(from_csv["patients"]) == states(from_parquet["patients"])
     assert from_csv["clinics"].orderBy("clinic_id").collect() == from_parquet["clinics"].orderBy("clinic_id").collect()
+    csv_models = warehouse.Warehouse(from_csv, as_of="2025-01-01", run_ts="2025-01-01 00:00:00")
+    parquet_models = warehouse.Warehouse(from_parquet, as_of="2025-01-01", run_ts="2025-01-01 00:00:00")
+    for name in ("stg_clinics", "stg_doctors", "stg_patients", "stg_treatments_catalog", "stg_appointments",
+                 "stg_appointment_treatments", "stg_billing", "gold_financial_analytics"):
+        got = sorted(map(tuple, csv_models.model(name).collect()), key=repr)
+        assert got == sorted(map(tuple, parquet_models.model(name).collect()), key=repr), name
 
 
 def test_build_counts_rereads_and_rebuilds_identically(spark, small_dir, workdir):
