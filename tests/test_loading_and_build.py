@@ -129,3 +129,13 @@ def test_gold_reads_prune_partitions(spark, small_dir, workdir):
         fin.where((F.col("year") == 2023) & (F.col("month") == 3)).explain("formatted")
     plan = buffer.getvalue()
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_malformed_value_fails_the_build(spark, small_dir, workdir):
+    raw = read_extracts(spark, small_dir)
+    # A made-up invoice amount written with a decimal comma, which cannot be read as money.
+    bad = raw["billing"].limit(3).withColumn("total_amount", F.lit("12,5"))
+    raw["billing"] = raw["billing"].unionByName(bad)
+    with pytest.raises(Exception) as failure:
+        warehouse.build_warehouse(spark, raw, f"{workdir}/warehouse", as_of="2025-01-01", run_ts="2025-01-01 00:00:00")
+    assert "12,5" in str(failure.value) or "CAST_INVALID_INPUT" in str(failure.value)
