@@ -367,3 +367,16 @@ def completion_rate_by_type(med: DataFrame) -> DataFrame:
             rounded_percentage(F.col("completed"), F.col("appointments")).alias("completion_rate_pct"),
         )
     )
+
+
+def revenue_by_clinic_city_month(fin: DataFrame) -> DataFrame:
+    """Revenue and invoices per clinic city, year and month of the appointment.
+
+    Unlike the report by clinic name, two clinics sharing a trade name in different towns
+    stay apart; orphan invoices form the NULL group.
+    """
+    return (
+        fin.groupBy("clinic_city", "year", "month")
+        .agg(money_sum("total_amount").alias("revenue"), F.count("billing_id").alias("invoices"))
+        .orderBy(_asc("year"), _asc("month"), _desc("revenue"))
+    )

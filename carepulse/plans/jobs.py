@@ -397,3 +397,7 @@ def patient_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
 def no_show_model(spark: SparkSession, source: str, as_of: dt.date | str = no_show.DEFAULT_AS_OF) -> DataFrame:
     w = open_warehouse(spark, source)
     return no_show.no_show_model(w["stg_appointments"], w["stg_patients"], w["stg_doctors"], as_of)
+
+
+def revenue_by_clinic_city_month(spark: SparkSession, source: str) -> DataFrame:
+    return reports.revenue_by_clinic_city_month(model(spark, source, "gold_financial_analytics"))

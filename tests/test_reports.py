@@ -30,6 +30,7 @@ REPORTS = [
     "monthly_revenue_breakdown",
     "completed_by_specialty",
     "completion_rate_by_type",
+    "revenue_by_clinic_city_month",
 ]
 
 
