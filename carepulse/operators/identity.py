@@ -82,3 +82,30 @@ def patient_identity_clusters(stg_patients: DataFrame, max_rounds: int = MAX_ROU
         .where(F.col("cluster_size") >= 2)
         .select("patient_id", F.col("label").alias("cluster_id"), "cluster_size")
     )
+
+
+def patient_duplicates_report(stg_patients: DataFrame, stg_appointments: DataFrame) -> DataFrame:
+    """Per cluster of patient records that are probably one person: its size, the first
+    registration date over its records, the appointment rows booked under any of its ids and
+    how many of its ids carry appointments.
+
+    Appointments are counted per patient id first and then summed per cluster, so a patient
+    with very many visits is one row by the time it meets the cluster table.
+    """
+    clusters = patient_identity_clusters(stg_patients)
+    registered = stg_patients.groupBy("patient_id").agg(F.min("registration_date").alias("registration_date"))
+    visits = (
+        stg_appointments.where(F.col("patient_id").isNotNull())
+        .groupBy("patient_id")
+        .agg(F.count(F.lit(1)).alias("appointments"))
+    )
+    return (
+        clusters.join(registered, "patient_id", "left")
+        .join(visits, "patient_id", "left")
+        .groupBy("cluster_id", "cluster_size")
+        .agg(
+            F.min("registration_date").alias("first_registration_date"),
+            F.coalesce(F.sum("appointments"), F.lit(0)).cast("long").alias("appointments"),
+            F.count("appointments").alias("ids_with_appointments"),
+        )
+    )

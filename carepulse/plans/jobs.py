@@ -401,3 +401,8 @@ def no_show_model(spark: SparkSession, source: str, as_of: dt.date | str = no_sh
 
 def revenue_by_clinic_city_month(spark: SparkSession, source: str) -> DataFrame:
     return reports.revenue_by_clinic_city_month(model(spark, source, "gold_financial_analytics"))
+
+
+def patient_duplicates_report(spark: SparkSession, source: str) -> DataFrame:
+    w = open_warehouse(spark, source)
+    return identity.patient_duplicates_report(w["stg_patients"], w["stg_appointments"])

@@ -92,3 +92,27 @@ def test_no_show_scores_the_right_rows_with_useful_quality(spark):
     scored = result.where("holdout").select(F.col("label").cast("double").alias("label"), "no_show_probability")
     auc = BinaryClassificationEvaluator(rawPredictionCol="no_show_probability", labelCol="label").evaluate(scored)
     assert auc >= 0.60
+
+
+def test_duplicates_report_matches_brute_force(spark):
+    source = str(data_root() / "odd")
+    patients = jobs.stg_patients(spark, source)
+    members = defaultdict(set)
+    for pid, cluster_id, size in brute_force_clusters([tuple(r) for r in patients.select("patient_id", "email", "phone").collect()]):
+        members[cluster_id].add(pid)
+    registered = defaultdict(list)
+    for r in patients.select("patient_id", "registration_date").collect():
+        if r.registration_date is not None:
+            registered[r.patient_id].append(r.registration_date)
+    visits = defaultdict(int)
+    for r in jobs.stg_appointments(spark, source).select("patient_id").collect():
+        if r.patient_id is not None:
+            visits[r.patient_id] += 1
+    expected = set()
+    for cluster_id, ids in members.items():
+        dates = [d for pid in ids for d in registered[pid]]
+        expected.add(
+            (cluster_id, len(ids), min(dates) if dates else None, sum(visits[p] for p in ids), sum(1 for p in ids if visits[p]))
+        )
+    got = {tuple(r) for r in jobs.patient_duplicates_report(spark, source).collect()}
+    assert got == expected
