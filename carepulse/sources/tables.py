@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from carepulse.session import scratch_path
+
 
 def replace_table(
     df: DataFrame,
@@ -37,6 +39,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder under the shared checkpoint folder, and read again.
+
+    It cuts the plan as a checkpoint does, outlives lost executors, and gives later joins the
+    real size of the table.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> list[str]:
     """Expose each DataFrame as a temporary view under its name, for SQL users."""
     for name, df in tables.items():
