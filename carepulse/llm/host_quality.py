@@ -12,7 +12,7 @@ and joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.sources.tables import stored
@@ -25,19 +25,19 @@ MAX_HOST_FAILURES = 0.5
 POSITION_BITS = 24
 
 
-def measure(documents: DataFrame) -> DataFrame:
-    """Adds n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words to every document.
+def measure(documents: DataFrame, *more: Column) -> DataFrame:
+    """doc_id, source, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and ``more``
+    columns of every document.
 
     Words are runs without white space.  n_dup_lines counts lines with a word that equal an
     earlier line, n_repeat_words the words in three-word phrases that the text has at least twice.
     A NULL text has no words.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    with_words = documents.select("doc_id", "source", text.alias("text")).withColumn("words", F.expr(f"filter(split(text, r'{SPACE}'), w -> w != '')"))
+    with_words = documents.select(F.struct("doc_id", "source", *more).alias("given"), text.alias("text")).withColumn("words", F.expr(f"filter(split(text, r'{SPACE}'), w -> w != '')"))
     lines = F.expr(f"filter(split(text, '\\n'), line -> line rlike r'[^ \\x09-\\x0D]')")
     measured = with_words.select(
-        "doc_id",
-        "source",
+        "given",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.regexp_replace("text", SPACE, "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS.strip("[]"), ""))).cast("long").alias("n_symbols"),
@@ -52,7 +52,7 @@ def measure(documents: DataFrame) -> DataFrame:
         "repeated", F.expr(f"filter(transform(sorted, (x, i) -> if((i > 0 and {same.format('i', 'i - 1')}) or (i < size(sorted) - 1 and {same.format('i', 'i + 1')}), x & {low}L, -1L)), x -> x >= 0)")
     )
     covered = "aggregate(sort_array(repeated), named_struct('n', 0L, 'next', 0L), (s, i) -> named_struct('n', s.n + i + 3 - greatest(i, s.next), 'next', i + 3), s -> s.n)"
-    return measured.withColumn("n_repeat_words", F.expr(covered)).drop("phrases", "sorted", "repeated")
+    return measured.withColumn("n_repeat_words", F.expr(covered)).drop("phrases", "sorted", "repeated").select("given.*", *(c for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")))
 
 
 def host_verdicts(measured: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame:
@@ -69,14 +69,20 @@ def host_verdicts(measured: DataFrame, max_failures: float = MAX_HOST_FAILURES)
     return hosts.select("source", shrunk.alias("failure_rate"), (shrunk <= max_failures).alias("host_kept"))
 
 
-def judge_documents(documents: DataFrame) -> DataFrame:
-    """The measures of every document with base_failed, failure_rate of its host and kept.
+def judge_documents(documents: DataFrame, *more: Column) -> DataFrame:
+    """The measures of every document and ``more`` columns, with base_failed, failure_rate of its
+    host and kept.
 
     ``documents`` needs doc_id, text and source (the host); other columns are ignored.  Repeated
     rows are judged one by one.  A document without host is judged by its own words alone, and an
     empty table gives no rows.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = stored(measure(documents).withColumn("base_failed", failed), "document-measures")
+    measured = stored(measure(documents, *more).withColumn("base_failed", failed), "document-measures")
     judged = measured.join(stored(host_verdicts(measured), "host-verdicts"), "source", "left")
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce("host_kept", F.lit(True))).drop("host_kept")
+
+
+def good_documents(documents: DataFrame) -> DataFrame:
+    """The rows that are kept, with all their columns."""
+    return judge_documents(documents, F.struct("*").alias("document")).where("kept").select("document.*")

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm import host_quality, language_model, packing, pieces, simhash, url_filter
+from carepulse.llm import embedding_dedup, host_quality, language_model, packing, passages, pieces, simhash, toxicity, url_filter
+from carepulse.llm import personal_data as personal_data_spans
 
 # The longest rule that fits a page decides.
 URL_RULES = [
@@ -77,3 +78,27 @@ def piece_encodings(spark: SparkSession, source: str) -> DataFrame:
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return pieces.encode_documents(read(spark, source, "documents"), vocabulary("piece_bpe_32k.model"), digests, schema)
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.shared_passages(read(spark, source, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of at least 0.95."""
+    return embedding_dedup.near_duplicates(read(spark, source, "embeddings"))
+
+
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Places of e-mail and IP addresses, cards and phone numbers in each document."""
+    found = personal_data_spans.find_personal_data(read(spark, source, "documents"))
+    counts = [F.expr(f"cast(size(filter(base_spans, x -> x.kind = {i})) as long)").alias(f"n_{kind}") for i, kind in enumerate(personal_data_spans.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data_spans.as_text("base_spans"), 256).alias("base_sha256"), personal_data_spans.as_text("spans").alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How toxic each document is, learned from four fifths of the labelled ones."""
+    out = toxicity.held_out(F.col("doc_id"))
+    found = toxicity.score_documents(read(spark, source, "documents"), read(spark, source, "labels").where(~out))
+    return found.select("doc_id", out.alias("held_out"), "score", "predicted")
