@@ -133,18 +133,29 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word hashes of the wanted stretches; rows are sorted so that each text leads its stretches."""
-    current, h = None, np.zeros(0, np.int32)
+    current, h = None, np.zeros(0, np.int16)
+    types = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
+
+    def packed(wanted: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*wanted, strict=True) if wanted else [[]] * 4
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "start", "end", "words"])
+
     for batch in batches:
-        wanted = {"doc_id": [], "start": [], "end": [], "words": []}
+        wanted, size = [], 0
         ids, starts, ends = (batch[c].to_pylist() for c in ("doc_id", "start", "end"))
         for i, (doc, start, end) in enumerate(zip(ids, starts, ends, strict=True)):
             if start is None:
                 if doc != current or not len(h):
-                    current, h = doc, hashes(words(*(lambda d, o: (LOWER[d], o))(*flat(batch["text"].slice(i, 1))))).astype(np.int32)
+                    data, offsets = flat(batch["text"].slice(i, 1))
+                    current, h = doc, hashes(words(LOWER[data], offsets)).astype(np.int16)
             elif doc == current:
-                for k, x in zip(wanted, (doc, start, end, h[max(0, start - MARGIN) : end + MARGIN].tobytes()), strict=True):
-                    wanted[k].append(x)
-        yield pa.record_batch([pa.array(v, t) for v, t in zip(wanted.values(), (pa.int64(), pa.int32(), pa.int32(), pa.binary()), strict=True)], list(wanted))
+                own = h[max(0, start - MARGIN) : end + MARGIN].tobytes()
+                wanted.append((doc, start, end, own))
+                size += len(own)
+                if size > 4_000_000:
+                    yield packed(wanted)
+                    wanted, size = [], 0
+        yield packed(wanted)
 
 
 def align(own: np.ndarray, other: np.ndarray, start: int, end: int, turns: np.ndarray, shifts: np.ndarray) -> tuple[int, int, float]:
@@ -171,8 +182,8 @@ def _align(min_words: int, min_equal: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for r in batch.to_pylist():
-                own, other = (np.frombuffer(r[c], np.int32) for c in ("words", "other_words"))
+            for r in (x for i in range(0, batch.num_rows, 100) for x in batch.slice(i, 100).to_pylist()):
+                own, other = (np.frombuffer(r[c], np.int16) for c in ("words", "other_words"))
                 skip, other_skip = max(0, r["start"] - MARGIN), max(0, r["other_start"] - MARGIN)
                 shifts = np.array(r["shifts"]) + skip - other_skip
                 first, n, equal = align(own, other, r["start"] - skip, r["end"] - skip, np.array(r["turns"]) - skip, shifts)
