@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.llm.text import LOWER, chunks, flat, hashes, mixed, words
+from carepulse.operators.joins import bounded_broadcast
 from carepulse.sources.tables import stored
 
 SEED_WORDS, WINDOW = 6, 20
@@ -28,6 +29,8 @@ GAP_WORDS = 10
 MIN_WORDS, MIN_EQUAL = 50, 0.8
 # Words beyond a chain's ends in which the passage may go on without a seed.
 MARGIN = SEED_WORDS + WINDOW
+# Documents whose passages are broadcast rather than shuffled with the texts.
+MAX_BROADCAST = 100_000
 
 PASSAGE = "doc_id long, first_word int, n_words int, other_doc_id long, other_first_word int, equal double"
 
@@ -216,7 +219,7 @@ def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_equal:
     # A stretch that many documents share is cut out once.
     wanted = chains.select("doc_id", "start", "end").unionByName(chains.selectExpr("other_doc_id doc_id", "other_start start", "other_end end")).distinct()
     wanted = stored(wanted, "stretches")
-    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").selectExpr("doc_id", "text", "cast(null as int) start", "cast(null as int) end")
+    texts = docs.selectExpr("doc_id", "text", "cast(null as int) start", "cast(null as int) end")
     rows = texts.unionByName(wanted.selectExpr("doc_id", "cast(null as string) text", "start", "end")).repartition("doc_id").sortWithinPartitions("doc_id", F.asc_nulls_first("start"), "end")
     cut = stored(rows.mapInArrow(_cut, "doc_id long, start int, end int, words binary"), "stretch-words")
     other = cut.selectExpr("doc_id other_doc_id", "start other_start", "end other_end", "words other_words")
@@ -246,4 +249,5 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
             yield pa.record_batch([text if name == "text" else batch[name] for name in names], names)
 
     spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "n_words")).alias("_spans"))
+    spans = bounded_broadcast(stored(spans, "passages-by-document"), MAX_BROADCAST)
     return documents.join(spans, "doc_id", "left").mapInArrow(cut, documents.schema)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carepulse.llm import host_quality, packing, passages, personal_data, simhash
 from carepulse.llm.jobs import read, vocabulary
+from carepulse.operators.joins import bounded_broadcast
 from carepulse.sources.tables import stored
 
 
@@ -24,7 +25,8 @@ def simhash_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -
     """One document of each group: the one with the smallest id.  Rows without id stay, and rows
     that repeat an id stay or go together."""
     others = simhash.near_duplicates(docs, shingle=3, distance=3).where("doc_id != component_id")
-    return docs.join(others.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    others = stored(others.select("doc_id").distinct(), "near-duplicates")
+    return docs.join(bounded_broadcast(others), "doc_id", "left_anti").select(docs.columns)
 
 
 def substring_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
