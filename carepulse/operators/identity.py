@@ -4,15 +4,10 @@ Two patient ids are linked when any of their rows share a non-empty email (as st
 non-empty phone.  Clusters are the connected components of these links, however long the
 chain.
 
-The graph is kept bipartite: each patient id is joined to its contact values, never to the
-other ids sharing them, so a contact shared by a huge number of records adds one edge per
-record instead of one per pair.  Components are found by min-label propagation: every
-contact takes the smallest label of its patients, every patient the smallest label of its
-contacts, and then every patient jumps to its label's own label.  Labels only decrease and
-are always ids of the same component, so when a round changes nothing each component
-carries its smallest id.  The label table is checkpointed to the session's checkpoint
-folder every round, which keeps the plan short and lets a lost executor's work be
-recomputed from the last round instead of from the start.
+Every patient id is linked to the smallest id that has the same contact, never to all of them,
+so a contact shared by a huge number of records adds one link per record instead of one per
+pair.  Tables that meet in a join are stored before it, which lets adaptive execution split a
+contact or cluster that very many records share.
 """
 
 from __future__ import annotations
@@ -20,12 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.session import checkpoint_root
-
-# Upper bound on propagation rounds; each round at least halves most chains thanks to the
-# label jump, so real data converges in a handful of rounds.
-MAX_ROUNDS = 200
-
+from carepulse.operators.components import connected_components
+from carepulse.sources.tables import stored
 
 def contact_edges(stg_patients: DataFrame) -> DataFrame:
     """Distinct (patient_id, contact) pairs; contacts are tagged by kind so that an email
@@ -42,46 +33,14 @@ def contact_edges(stg_patients: DataFrame) -> DataFrame:
     return emails.unionByName(phones).distinct()
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(patient_id, label): the smallest patient_id of each patient's component.
-
-    ``edges`` holds (patient_id, contact) pairs; only patients with a contact appear.
-    """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("patient_id").distinct().withColumn("label", F.col("patient_id")).checkpoint()
-    for _ in range(max_rounds):
-        contact_label = edges.join(labels, "patient_id").groupBy("contact").agg(F.min("label").alias("label"))
-        spread = edges.join(contact_label, "contact").groupBy("patient_id").agg(F.min("label").alias("label"))
-        target = spread.select(F.col("patient_id").alias("label"), F.col("label").alias("target_label"))
-        jumped = spread.join(target, "label", "left").select(
-            "patient_id", F.least(F.col("label"), F.coalesce("target_label", "label")).alias("label")
-        )
-        updated = jumped.checkpoint()
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "patient_id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"patient clusters did not converge in {max_rounds} rounds")
-
-
-def patient_identity_clusters(stg_patients: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def patient_identity_clusters(stg_patients: DataFrame) -> DataFrame:
     """Patient ids in components of two or more ids, with the component's smallest id and
     its number of ids."""
-    labels = connected_labels(contact_edges(stg_patients), max_rounds)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("cluster_size") >= 2)
-        .select("patient_id", F.col("label").alias("cluster_id"), "cluster_size")
-    )
+    edges = stored(contact_edges(stg_patients), "contacts")
+    first = stored(edges.groupBy("contact").agg(F.min("patient_id").alias("first_id")), "first-by-contact")
+    members = stored(connected_components(edges.join(first, "contact").select("patient_id", "first_id")), "clusters")
+    sizes = stored(members.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")), "cluster-sizes")
+    return members.join(sizes, "component").select(F.col("id").alias("patient_id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
 def patient_duplicates_report(stg_patients: DataFrame, stg_appointments: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def appointment_features(
     stg_appointments: DataFrame, stg_patients: DataFrame, stg_doctors: DataFrame
 ) -> DataFrame:
     """One feature row per appointment row, with patient and doctor attributes attached."""
-    doctors = bounded_broadcast(stg_doctors.select("doctor_id", F.col("specialty").alias("doctor_specialty")).dropDuplicates(["doctor_id"]))
+    doctors = bounded_broadcast(stg_doctors.select("doctor_id", F.col("specialty").alias("doctor_specialty")))
     date = F.col("scheduled_date")
     age = (F.year(date) - F.year("birth_date")).cast("double")
     return (

@@ -144,15 +144,16 @@ def format_census(raw: Mapping[str, DataFrame], columns: Sequence[tuple[str, str
 
 def relationship_orphans(staged: Mapping[str, DataFrame]) -> DataFrame:
     """For each relationship, child rows whose key finds no parent, and child rows with a
-    NULL key.  Parent keys are de-duplicated first, so the lookup never multiplies rows."""
+    NULL key.  Child rows are counted per key before they meet the parents, so a key that a
+    large part of them share is one row by then."""
     parts = []
     for child, child_col, parent, parent_col in RELATIONSHIPS:
         keys = staged[f"stg_{parent}"].select(F.col(parent_col).alias("key")).distinct().withColumn("found", F.lit(True))
-        rows = staged[f"stg_{child}"].select(F.col(child_col).alias("key"))
+        rows = staged[f"stg_{child}"].groupBy(F.col(child_col).alias("key")).agg(F.count(F.lit(1)).alias("n"))
         parts.append(
             rows.join(keys, "key", "left").agg(
-                count_where(F.col("key").isNotNull() & F.col("found").isNull()).alias("orphan_rows"),
-                count_where(F.col("key").isNull()).alias("null_keys"),
+                F.coalesce(F.sum(F.expr("if(key is not null and found is null, n, 0)")), F.lit(0)).cast("long").alias("orphan_rows"),
+                F.coalesce(F.sum(F.expr("if(key is null, n, 0)")), F.lit(0)).cast("long").alias("null_keys"),
             ).select(
                 F.lit(f"{child}.{child_col}").alias("child"),
                 F.lit(parent).alias("parent"),

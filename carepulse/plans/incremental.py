@@ -145,10 +145,16 @@ def refresh_warehouse(
     run_ts: dt.datetime | str | None = None,
 ) -> DataFrame:
     """Merge ``delivery`` (raw DataFrames keyed by extract name) into the warehouse at
-    ``root``; returns, per table, what was written and how many partitions."""
+    ``root``; returns, per table, what was written and how many partitions.
+
+    Changed clinics, doctors or treatments touch every period, so a delivery that has them is
+    rejected: it needs a full build."""
     configure(spark)
     if run_ts is None:
         run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    masters = sorted(set(delivery) - set(GROWING_EXTRACTS))
+    if masters:
+        raise ValueError(f"a refresh merges {', '.join(GROWING_EXTRACTS)}; a delivery with {', '.join(masters)} needs a full build")
     report: list[tuple[str, str, int]] = []
     present = [e for e in GROWING_EXTRACTS if e in delivery]
 

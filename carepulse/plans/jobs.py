@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.operators import identity, no_show, profiling, quality, reports, scorecards, sketches
 from carepulse.plans import loading, warehouse
-from carepulse.plans.warehouse import Warehouse
+from carepulse.plans.warehouse import PARTITIONING, Warehouse, model_view, storage_frame
 from carepulse.session import configure, scratch_path
 from carepulse.sources.extracts import read_extracts
+from carepulse.sources.tables import read_table
 from carepulse.streaming import jobs as streams
 
 
@@ -129,16 +130,23 @@ def fact_appointment_treatments(spark: SparkSession, source: str) -> DataFrame:
     return model(spark, source, "fact_appointment_treatments")
 
 
+def _stored_by_period(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """A gold table stored by year and month, so that readers of a period skip the others."""
+    path = scratch_path(spark, name)
+    storage_frame(name, df).write.partitionBy(*PARTITIONING[name]).parquet(path)
+    return model_view(name, read_table(spark, path))
+
+
 def gold_financial_analytics(
     spark: SparkSession, source: str, run_ts: dt.datetime | str | None = None
 ) -> DataFrame:
-    return model(spark, source, "gold_financial_analytics", run_ts=run_ts)
+    return _stored_by_period(spark, "gold_financial_analytics", model(spark, source, "gold_financial_analytics", run_ts=run_ts))
 
 
 def gold_medical_performance(
     spark: SparkSession, source: str, run_ts: dt.datetime | str | None = None
 ) -> DataFrame:
-    return model(spark, source, "gold_medical_performance", run_ts=run_ts)
+    return _stored_by_period(spark, "gold_medical_performance", model(spark, source, "gold_medical_performance", run_ts=run_ts))
 
 
 # --- indicators and business questions ---------------------------------------------------

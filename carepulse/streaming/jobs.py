@@ -223,8 +223,10 @@ def _totals_version(spark: SparkSession, totals_path: str, before: int | None =
     """The latest stored totals (before batch ``before`` when given), or None."""
     try:
         versions = spark.read.parquet(totals_path)
-    except AnalysisException:
-        return None
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
     if before is not None:
         versions = versions.where(F.col(BATCH_COLUMN) < before)
     latest = versions.agg(F.max(BATCH_COLUMN)).collect()[0][0]

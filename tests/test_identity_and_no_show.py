@@ -3,6 +3,7 @@ quality and output rows."""
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from carepulse.operators import identity
+from carepulse.operators.components import connected_components
 from carepulse.plans import jobs
 from tests.conftest import data_root
 
@@ -116,3 +118,13 @@ def test_duplicates_report_matches_brute_force(spark):
         )
     got = {tuple(r) for r in jobs.patient_duplicates_report(spark, source).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_chain_of_a_thousand_records_in_any_order(spark, shuffled):
+    ids = [1, *range(1000, 1, -1)]
+    if shuffled:
+        random.Random(5).shuffle(ids)
+    links = [(f"P{a:04d}", f"P{b:04d}") for a, b in zip(ids, ids[1:])]
+    found = connected_components(spark.createDataFrame(links, "a string, b string")).collect()
+    assert {tuple(r) for r in found} == {(f"P{i:04d}", "P0001") for i in range(1, 1001)}

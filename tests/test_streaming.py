@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from carepulse.operators.reference_sql import reference_sql
 from carepulse.plans import jobs
 from carepulse.streaming import jobs as streams
+from carepulse.streaming.sources import stream_location
 from tests.conftest import assert_same_rows
 
 STATIC = ("clinics", "doctors", "patients", "treatments_catalog", "appointment_treatments")
@@ -93,3 +94,11 @@ def test_malformed_row_stops_the_stream(spark, small_dir, landing):
 )
 def test_stream_jobs_match_sql(spark, small_dir, name):
     assert_same_rows(getattr(jobs, name)(spark, small_dir), small_dir, reference_sql(name))
+
+
+def test_stream_location_as_uri(spark, tmp_path):
+    (tmp_path / "billing").mkdir()
+    uri = tmp_path.as_uri()
+    assert stream_location(spark, uri, "billing") == f"{uri}/billing"
+    with pytest.raises(FileNotFoundError):
+        stream_location(spark, uri, "appointments")
