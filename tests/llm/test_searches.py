@@ -148,10 +148,11 @@ def test_toxicity_on_texts_kept_aside(spark):
     assert toxicity.ToxicityModel(np.zeros(2**22), np.zeros(2**22), toxicity.Network()).score(pa.array(["a", None])).shape == (2,)
 
 
-def test_url_list_is_exact_with_any_number_of_cascades(spark):
+def test_url_list_is_exact_with_any_number_of_cascades(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "CASCADES_PER_PASS", 2)
     keys = spark.range(20_000).selectExpr("concat('k', id) key", "id % 7 = 0 listed")
     table = spark.range(20_000).selectExpr("concat('k', id) key", "id").union(spark.sql("select null, -7L"))
-    for size in (10_000_000, 250):
+    for size in (10_000_000, 1000):
         found = url_filter.with_membership(table, "key", keys, keys_per_cascade=size)
         assert found.count() == 20_001 and found.where("listed != (id >= 0 and id % 7 = 0)").count() == 0
     assert url_filter.with_membership(table, "key", keys.limit(0)).where("listed").count() == 0
