@@ -55,15 +55,10 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return w.doc, bucket, word, mixed(four[at].view(np.uint64)) & (2**BITS - 1)
 
 
-def _evidence(doc: np.ndarray, bucket: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _evidence(yes: np.ndarray, no: np.ndarray, toxic: int, others: int) -> np.ndarray:
     """By bucket: log of how much more often toxic texts have it, where there is little doubt."""
-    pair = np.unique(doc * 2**BITS + bucket)
-    doc, bucket = pair >> BITS, pair & (2**BITS - 1)
-    yes = np.bincount(bucket[toxic[doc]], minlength=2**BITS)
-    no = np.bincount(bucket[~toxic[doc]], minlength=2**BITS)
-    p, q = (yes + 0.5) / (toxic.sum() + 1), (no + 0.5) / ((~toxic).sum() + 1)
-    doubt = np.sqrt(1 / (yes + 0.5) + 1 / (no + 0.5))
-    value = np.log(p / q) - 2.5 * doubt
+    p, q = (yes + 0.5) / (toxic + 1), (no + 0.5) / (others + 1)
+    value = np.log(p / q) - 2.5 * np.sqrt(1 / (yes + 0.5) + 1 / (no + 0.5))
     return np.where((yes > 1) & (value >= LEAST_EVIDENCE), np.minimum(value, 5), 0).astype(np.float32)
 
 
@@ -187,24 +182,33 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
 
     A toxic text's label holds for its most telling window, any other text's for all its windows.
     """
-    data, offsets = flat(texts)
     half = np.arange(len(texts)) % 2 == 0
-    doc, bucket, word, four = _features(data, offsets)
-
-    def evidence(some: np.ndarray) -> list[np.ndarray]:
-        own = some[doc]
-        characters = own[word]
-        return [_evidence(doc[own], bucket[own], toxic & some), _evidence(doc[word[characters]], four[characters], toxic & some)]
-
+    parts, first = [], 0
+    for part in chunks(pa.record_batch({"text": texts}), size=1_000_000):
+        parts.append((slice(first, first + part.num_rows), part["text"]))
+        first += part.num_rows
+    # Texts with each word and each run of characters: toxic ones and others.
+    seen = np.zeros((2, 2, 2**BITS), np.int32)
+    for rows, part in parts:
+        doc, bucket, word, four = _features(*flat(part))
+        for kind, (d, b) in enumerate(((doc, bucket), (doc[word], four))):
+            own = half[rows][d]
+            pair = np.unique(d[own] * 2**BITS + b[own])
+            bad = toxic[rows][pair >> BITS]
+            np.add.at(seen[kind, 0], pair[bad] & (2**BITS - 1), 1)
+            np.add.at(seen[kind, 1], pair[~bad] & (2**BITS - 1), 1)
     network = Network()
-    model = ToxicityModel(*evidence(half), network)
-    x, own = model.windows(data, offsets)
-    strength = x.sum((1, 2))
-    order = np.lexsort((-strength, own))
-    best = order[np.append(True, np.diff(own[order]) != 0)]
-    best = best[~half[own[best]]] if (toxic & ~half).any() and (~toxic & ~half).any() else best
-    if len(best):
-        network.fit(x[best].astype(float), toxic[own[best]].astype(float))
+    sizes = int((toxic & half).sum()), int((~toxic & half).sum())
+    model = ToxicityModel(*(_evidence(*counts, *sizes) for counts in seen), network)
+    best = []
+    for rows, part in parts:
+        x, own = model.windows(*flat(part))
+        order = np.lexsort((-x.sum((1, 2)), own))
+        best.append(x[order[np.append(True, np.diff(own[order]) != 0)]])
+    if best:
+        x, other = np.concatenate(best), ~half
+        some = other if (toxic & other).any() and (~toxic & other).any() else np.ones(len(x), bool)
+        network.fit(x[some].astype(float), toxic[some].astype(float))
     return model
 
 
