@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.llm.text import LOWER, chunks, flat, hashes, mixed, words
+from carepulse.llm.text import LOWER, binaries, chunks, flat, hashes, mixed, words
 from carepulse.operators.joins import bounded_broadcast
 from carepulse.sources.tables import stored
 
@@ -134,6 +134,17 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left = [x[border[-1] :] for x in left]
 
 
+def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as the 16-bit hashes of its words, which are a fraction of its size to shuffle."""
+    for batch in batches:
+        for part in chunks(batch):
+            data, offsets = flat(part["text"])
+            w = words(LOWER[data], offsets)
+            h = hashes(w).astype(np.int16)
+            first = np.searchsorted(w.doc, np.arange(part.num_rows + 1))
+            yield pa.record_batch({"doc_id": part["doc_id"], "words": binaries(h.view(np.uint8), 2 * first)})
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word hashes of the wanted stretches; rows are sorted so that each text leads its stretches."""
     current, h = None, np.zeros(0, np.int16)
@@ -149,8 +160,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, (doc, start, end) in enumerate(zip(ids, starts, ends, strict=True)):
             if start is None:
                 if doc != current or not len(h):
-                    data, offsets = flat(batch["text"].slice(i, 1))
-                    current, h = doc, hashes(words(LOWER[data], offsets)).astype(np.int16)
+                    current, h = doc, np.frombuffer(batch["words"][i].as_py(), np.int16)
             elif doc == current:
                 own = h[max(0, start - MARGIN) : end + MARGIN].tobytes()
                 wanted.append((doc, start, end, own))
@@ -219,8 +229,8 @@ def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_equal:
     # A stretch that many documents share is cut out once.
     wanted = chains.select("doc_id", "start", "end").unionByName(chains.selectExpr("other_doc_id doc_id", "other_start start", "other_end end")).distinct()
     wanted = stored(wanted, "stretches")
-    texts = docs.selectExpr("doc_id", "text", "cast(null as int) start", "cast(null as int) end")
-    rows = texts.unionByName(wanted.selectExpr("doc_id", "cast(null as string) text", "start", "end")).repartition("doc_id").sortWithinPartitions("doc_id", F.asc_nulls_first("start"), "end")
+    texts = docs.mapInArrow(_word_hashes, "doc_id long, words binary").selectExpr("*", "cast(null as int) start", "cast(null as int) end")
+    rows = texts.unionByName(wanted.selectExpr("doc_id", "cast(null as binary) words", "start", "end")).repartition("doc_id").sortWithinPartitions("doc_id", F.asc_nulls_first("start"), "end")
     cut = stored(rows.mapInArrow(_cut, "doc_id long, start int, end int, words binary"), "stretch-words")
     other = cut.selectExpr("doc_id other_doc_id", "start other_start", "end other_end", "words other_words")
     pairs = chains.join(cut, ["doc_id", "start", "end"]).join(other, ["other_doc_id", "other_start", "other_end"])
