@@ -43,10 +43,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder, and read again.
 
     It cuts the plan as a checkpoint does, outlives lost executors, and gives later joins the
-    real size of the table.
+    real size of the table.  Zstandard keeps tables of whole texts a good deal smaller than the
+    default codec.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
