@@ -389,9 +389,7 @@ def streaming_completed_by_clinic_month(spark: SparkSession, source: str) -> Dat
 
 def streaming_revenue_by_clinic_month(spark: SparkSession, source: str) -> DataFrame:
     base = scratch_path(spark, "revenue-by-clinic-month")
-    streams.sum_revenue_continuously(
-        spark, source, f"{base}/table", f"{base}/checkpoint", periods_path=f"{base}/appointment-periods"
-    )
+    streams.sum_revenue_continuously(spark, source, f"{base}/table", f"{base}/checkpoint")
     return streams.read_running_revenue(spark, f"{base}/table")
 
 

@@ -8,8 +8,9 @@ stopped query restarts where it left off:
 * the completed-appointment counter keeps its running totals in the state store and
   rewrites its small result table after every batch, so replaying a batch after a failure
   rewrites the same table;
-* the revenue counter adds each batch to the previous totals and stores the result as a
-  version named by the batch id, so a replayed batch rewrites the same version.
+* the revenue counter matches the invoices and appointments of each batch with all earlier
+  ones and stores how the totals change under the batch id, so a replayed batch rewrites the
+  same change.
 
 No watermark is set: every late row still counts in its own month, and the state holds one
 row per clinic and month, which stays small however long the stream runs.
@@ -18,7 +19,7 @@ row per clinic and month, which stays small however long the stream runs.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +28,7 @@ from carepulse.functions.measures import MONEY_TOTAL
 from carepulse.operators import staging
 from carepulse.operators.joins import bounded_broadcast
 from carepulse.operators.reports import is_completed
-from carepulse.session import checkpoint_root, configure
+from carepulse.session import configure
 from carepulse.sources.extracts import read_extract
 from carepulse.streaming.sources import read_extract_stream
 
@@ -142,106 +143,97 @@ def count_completed_continuously(
     return _wait(writer.start(), available_now)
 
 
-# Appointment periods are stored in this many hash buckets of appointment_id, so a
-# micro-batch reads only the buckets its invoices refer to.
-PERIOD_BUCKETS = 64
-BUCKET_COLUMN = "id_bucket"
+# The revenue counter's tables; each batch writes its own folder of each.
 BATCH_COLUMN = "batch_id"
+REVENUE_KEYS = ["clinic_name", "year", "month"]
+VISITS = "appointment_id string, clinic_name string, year bigint, month bigint"
+INVOICES = "appointment_id string, total_amount decimal(20,2)"
+CHANGES = "clinic_name string, year bigint, month bigint, invoices bigint, priced bigint, revenue decimal(20,2)"
 
-# Largest set of appointment ids of one micro-batch broadcast to the period lookup.
-BATCH_KEYS_BROADCAST_MAX_ROWS = 2_000_000
+# Largest number of rows of one micro-batch broadcast to the tables of earlier batches.
+BATCH_BROADCAST_MAX_ROWS = 2_000_000
 
 
-def _bucket_of(appointment_id: Column) -> Column:
-    return F.pmod(F.xxhash64(appointment_id), F.lit(PERIOD_BUCKETS)).cast("int")
-
-
-def appointment_periods(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    """Per appointment id: clinic name, year and month of each of its rows, with the number
-    of rows (and doctor matches) that carry them, read whole from the extracts.
-
-    An invoice pairs with every row of its appointment, so it counts once per row here.
-    """
-    appointments = staging.stg_appointments(read_extract(spark, source, "appointments", fmt))
+def _visits(spark: SparkSession, source: str, appointments: DataFrame, fmt: str) -> DataFrame:
+    """Clinic name, year and month of each appointment row, once per matching doctor row."""
     doctors = staging.stg_doctors(read_extract(spark, source, "doctors", fmt))
-    doctor_rows = bounded_broadcast(doctors.select("doctor_id").where(F.col("doctor_id").isNotNull()))
-    labelled = (
+    return (
         appointments.where(F.col("appointment_id").isNotNull())
         .join(_clinic_labels(spark, source, fmt), "clinic_id", "left")
-        .join(doctor_rows.withColumn("doctor_match", F.lit(1)), "doctor_id", "left")
+        .join(bounded_broadcast(doctors.select("doctor_id")), "doctor_id", "left")
+        .select(
+            "appointment_id",
+            "clinic_name",
+            F.year("scheduled_date").cast("long").alias("year"),
+            F.month("scheduled_date").cast("long").alias("month"),
+        )
     )
-    return labelled.groupBy(
-        "appointment_id",
-        "clinic_name",
-        F.year("scheduled_date").cast("long").alias("year"),
-        F.month("scheduled_date").cast("long").alias("month"),
-    ).agg(F.count(F.lit(1)).alias("weight"))
 
 
-def store_appointment_periods(spark: SparkSession, source: str, path: str, fmt: str = "parquet") -> None:
-    """Store the appointment periods in hash-bucket folders of appointment_id."""
-    periods = appointment_periods(spark, source, fmt).withColumn(BUCKET_COLUMN, _bucket_of(F.col("appointment_id")))
-    periods.hint("rebalance", BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
+def revenue_changes(
+    new_invoices: DataFrame, old_invoices: DataFrame, new_visits: DataFrame, old_visits: DataFrame
+) -> DataFrame:
+    """How new invoices and new appointment rows change revenue per clinic name and month.
 
+    An invoice counts once for each row of its appointment, and in the NULL group while there
+    is none.  So new invoices meet all rows of their appointments, old invoices meet the new
+    rows, and old invoices leave the NULL group when their appointment's first row arrives.
+    Only the new rows are broadcast, after a size check; the old tables aren't shuffled then.
+    """
+    ids = new_invoices.select("appointment_id").distinct()
+    visits = new_visits.unionByName(old_visits).join(
+        bounded_broadcast(ids, BATCH_BROADCAST_MAX_ROWS), "appointment_id", "left_semi"
+    )
+    counted = new_invoices.join(visits, "appointment_id", "left").withColumn("times", F.lit(1))
 
-def _revenue_batch(spark: SparkSession, periods_path: str, totals_path: str):
-    """Add one micro-batch of invoices to the running revenue totals.
+    arrived = new_visits.select("appointment_id").distinct()
+    known = old_visits.join(bounded_broadcast(arrived, BATCH_BROADCAST_MAX_ROWS), "appointment_id", "left_semi")
+    first = arrived.join(known, "appointment_id", "left_anti")
+    moves = new_visits.withColumn("times", F.lit(1)).unionByName(
+        first.withColumn("times", F.lit(-1)), allowMissingColumns=True
+    )
+    moved = old_invoices.join(bounded_broadcast(moves, BATCH_BROADCAST_MAX_ROWS), "appointment_id")
+    return (
+        counted.unionByName(moved)
+        .groupBy(*REVENUE_KEYS)
+        .agg(
+            F.sum("times").alias("invoices"),
+            F.sum(F.when(F.col("total_amount").isNotNull(), F.col("times")).otherwise(0)).alias("priced"),
+            F.sum(F.col("total_amount") * F.col("times")).cast(MONEY_TOTAL).alias("revenue"),
+        )
+    )
 
-    The batch's appointment ids pick the period buckets to read and are broadcast to keep
-    only their rows, so the large period table is neither shuffled nor read whole.  The
-    totals after batch N are stored as version N, computed from version N-1, so replaying
-    a batch after a failure rewrites the same version.
-    """
-    keys = ["clinic_name", "year", "month"]
 
+def _revenue_batch(spark: SparkSession, sink: str):
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        invoices = batch.select("appointment_id", "total_amount").withColumn(BUCKET_COLUMN, _bucket_of(F.col("appointment_id")))
-        ids = invoices.select("appointment_id", BUCKET_COLUMN).distinct().checkpoint(eager=True)
-        buckets = [r[0] for r in ids.select(BUCKET_COLUMN).distinct().collect()]
-        periods = (
-            spark.read.parquet(periods_path)
-            .where(F.col(BUCKET_COLUMN).isin(buckets))
-            .join(bounded_broadcast(ids, BATCH_KEYS_BROADCAST_MAX_ROWS), ["appointment_id", BUCKET_COLUMN], "left_semi")
-            .drop(BUCKET_COLUMN)
-        )
-        weight = F.coalesce(F.col("weight"), F.lit(1))
-        delta = (
-            invoices.drop(BUCKET_COLUMN)
-            .join(periods, "appointment_id", "left")
-            .groupBy(*keys)
-            .agg(F.sum(F.col("total_amount") * weight).alias("revenue"))
-        )
-        previous = _totals_version(spark, totals_path, before=batch_id)
-        merged = delta if previous is None else previous.unionByName(delta)
-        totals = merged.groupBy(*keys).agg(F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"))
-        totals.write.mode("overwrite").parquet(f"{totals_path}/{BATCH_COLUMN}={batch_id}")
+        def split(name: str, schema: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+            """The batch's rows of a table, once stored, and those of earlier batches."""
+            rows.write.mode("overwrite").parquet(f"{sink}/{name}/{BATCH_COLUMN}={batch_id}")
+            table = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(f"{sink}/{name}")
+            new, old = F.col(BATCH_COLUMN) == batch_id, F.col(BATCH_COLUMN) < batch_id
+            return table.where(new).drop(BATCH_COLUMN), table.where(old).drop(BATCH_COLUMN)
+
+        visits = batch.where("is_visit").select("appointment_id", *REVENUE_KEYS)
+        invoices = batch.where("NOT is_visit").select("appointment_id", "total_amount")
+        new_visits, old_visits = split("visits", VISITS, visits)
+        new_invoices, old_invoices = split("invoices", INVOICES, invoices)
+        changes = revenue_changes(new_invoices, old_invoices, new_visits, old_visits)
+        changes.coalesce(1).write.mode("overwrite").parquet(f"{sink}/changes/{BATCH_COLUMN}={batch_id}")
 
     return add_batch
 
 
-def _totals_version(spark: SparkSession, totals_path: str, before: int | None = None) -> DataFrame | None:
-    """The latest stored totals (before batch ``before`` when given), or None."""
+def read_running_revenue(spark: SparkSession, sink: str) -> DataFrame:
+    """The current revenue per clinic name, year and month kept by the revenue stream."""
     try:
-        versions = spark.read.parquet(totals_path)
+        changes = spark.read.schema(CHANGES).parquet(f"{sink}/changes")
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-    if before is not None:
-        versions = versions.where(F.col(BATCH_COLUMN) < before)
-    latest = versions.agg(F.max(BATCH_COLUMN)).collect()[0][0]
-    if latest is None:
-        return None
-    return versions.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)
-
-
-def read_running_revenue(spark: SparkSession, totals_path: str) -> DataFrame:
-    """The current revenue per clinic name, year and month kept by the revenue stream."""
-    totals = _totals_version(spark, totals_path)
-    if totals is None:
-        schema = "clinic_name string, year bigint, month bigint, revenue decimal(20,2)"
-        return spark.createDataFrame([], schema)
-    return totals.select("clinic_name", "year", "month", "revenue")
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        changes = spark.createDataFrame([], CHANGES)
+    totals = changes.groupBy(*REVENUE_KEYS).agg(*[F.sum(c).alias(c) for c in ("invoices", "priced", "revenue")])
+    revenue = F.when(F.col("priced") > 0, F.col("revenue")).cast(MONEY_TOTAL)
+    return totals.where("invoices > 0").select(*REVENUE_KEYS, revenue.alias("revenue"))
 
 
 def sum_revenue_continuously(
@@ -249,26 +241,27 @@ def sum_revenue_continuously(
     source: str,
     sink: str,
     checkpoint: str,
-    periods_path: str,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep revenue per clinic name and appointment month current under ``sink`` while
-    invoices arrive as a stream; read it with ``read_running_revenue``.
+    invoices and appointments arrive as streams; read it with ``read_running_revenue``.
 
-    The appointments' periods are stored once at ``periods_path`` and each micro-batch of
-    invoices looks up only its own appointment ids, so an invoice arriving long after its
-    visit still counts in the visit's month.  An invoice with no appointment counts in the
-    NULL group.
+    Either may arrive first, however much later the other comes: an invoice counts in the
+    NULL group until its appointment is there, and from then on in the visit's month.
+    Clinics and doctors are read whole at the start.
     """
     configure(spark)
-    checkpoint_root(spark)
-    store_appointment_periods(spark, source, periods_path, fmt)
-    stream = read_extract_stream(spark, source, "billing", BILLING_COLUMNS, fmt, max_files_per_trigger)
+    appointments = read_extract_stream(spark, source, "appointments", APPOINTMENT_COLUMNS, fmt, max_files_per_trigger)
+    billing = read_extract_stream(spark, source, "billing", BILLING_COLUMNS, fmt, max_files_per_trigger)
+    visits = _visits(spark, source, staging.stg_appointments(appointments), fmt).withColumn("is_visit", F.lit(True))
+    invoices = staging.stg_billing(billing).select(
+        "appointment_id", F.col("total_amount").cast(MONEY_TOTAL).alias("total_amount"), F.lit(False).alias("is_visit")
+    )
     writer = (
-        staging.stg_billing(stream)
-        .writeStream.foreachBatch(_revenue_batch(spark, periods_path, sink))
+        visits.unionByName(invoices, allowMissingColumns=True)
+        .writeStream.foreachBatch(_revenue_batch(spark, sink))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

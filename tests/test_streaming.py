@@ -63,17 +63,29 @@ def test_completed_counts_stream_restarts(spark, small_dir, landing):
     assert_same_rows(result, small_dir, reference_sql("streaming_completed_by_clinic_month"))
 
 
-def test_revenue_stream_restarts(spark, small_dir, landing):
+@pytest.mark.parametrize(
+    "runs",
+    [
+        [{"appointments": range(0, 4), "billing": range(0, 1)}, {"billing": range(1, 4)}],
+        [{"appointments": range(0, 1), "billing": range(0, 4)}, {"appointments": range(1, 4)}],
+        [{"appointments": range(3, 4), "billing": range(2, 4)}, {"appointments": range(0, 3), "billing": range(0, 2)}],
+    ],
+    ids=["appointments first", "invoices first", "both mixed"],
+)
+def test_revenue_stream_in_any_order_across_restarts(spark, small_dir, landing, runs):
     out = tempfile.mkdtemp(prefix="carepulse-stream-")
-    os.symlink(Path(small_dir) / "appointments.parquet", landing / "appointments.parquet")
-    deliver(small_dir, landing, "billing", range(0, 1))
-    streams.sum_revenue_continuously(spark, str(landing), f"{out}/t", f"{out}/c", f"{out}/p", max_files_per_trigger=1)
-    deliver(small_dir, landing, "billing", range(1, 4))
-    streams.sum_revenue_continuously(spark, str(landing), f"{out}/t", f"{out}/c", f"{out}/p", max_files_per_trigger=1)
+    for arrivals in runs:
+        for name, parts in arrivals.items():
+            deliver(small_dir, landing, name, parts)
+        streams.sum_revenue_continuously(spark, str(landing), f"{out}/t", f"{out}/c", max_files_per_trigger=1)
     result = streams.read_running_revenue(spark, f"{out}/t")
     assert_same_rows(result, small_dir, reference_sql("streaming_revenue_by_clinic_month"))
 
 
+def test_no_revenue_before_the_first_batch(spark, tmp_path):
+    assert streams.read_running_revenue(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_malformed_row_stops_the_stream(spark, small_dir, landing):
     import pyarrow as pa
 
