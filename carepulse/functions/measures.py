@@ -55,11 +55,6 @@ def rounded_percentage(part: Column, whole: Column, scale: int = 2) -> Column:
     return rounded_quotient(part.cast("decimal(38,2)") * F.lit(100), whole, scale)
 
 
-def round_money(c: Column, scale: int = 2) -> Column:
-    """Round an exact decimal half away from zero, keeping it decimal."""
-    return F.round(c, scale)
-
-
 def count_where(condition: Column) -> Column:
     """Rows where the condition is true, as a bigint; NULL counts as false."""
     return F.count_if(condition).cast("long")

@@ -70,36 +70,3 @@ INTERMEDIATE_COLUMNS = {
 def normalise(name: str, staged: DataFrame) -> DataFrame:
     """The 3NF projection ``name`` (``int_<entity>``) of its staged table."""
     return staged.select(*INTERMEDIATE_COLUMNS[name])
-
-
-def int_clinics(stg: DataFrame) -> DataFrame:
-    return normalise("int_clinics", stg)
-
-
-def int_doctors(stg: DataFrame) -> DataFrame:
-    return normalise("int_doctors", stg)
-
-
-def int_patients(stg: DataFrame) -> DataFrame:
-    return normalise("int_patients", stg)
-
-
-def int_treatments_catalog(stg: DataFrame) -> DataFrame:
-    return normalise("int_treatments_catalog", stg)
-
-
-def int_appointments(stg: DataFrame) -> DataFrame:
-    return normalise("int_appointments", stg)
-
-
-def int_appointment_treatments(stg: DataFrame) -> DataFrame:
-    return normalise("int_appointment_treatments", stg)
-
-
-def int_billing(stg: DataFrame) -> DataFrame:
-    return normalise("int_billing", stg)
-
-
-def normalise_all(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """``int_<entity>`` for every ``stg_<entity>``."""
-    return {name: normalise(name, staged["stg_" + name[len("int_"):]]) for name in INTERMEDIATE_COLUMNS}

@@ -21,14 +21,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_MAX_ROW
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged."""
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
-
-
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    how: str = "left",
-    max_rows: int = DIMENSION_BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``facts`` to a pruned ``dimension`` on one key, broadcasting it when small."""
-    return facts.join(bounded_broadcast(dimension, max_rows), on=key, how=how)

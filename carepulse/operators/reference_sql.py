@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from carepulse.functions.cleaning import TRIM_CHARACTERS
-
 SQL_DIR = Path(__file__).resolve().parent
 
 # Statements of jobs that live outside the operators, each beside its own code.
@@ -45,8 +43,9 @@ MODEL_ORDER = (
     "gold_medical_performance",
 )
 
-# The staging trim set, as a SQL expression built from the same characters.
-TRIM_CHARS_SQL = " || ".join(f"chr({ord(ch)})" for ch in TRIM_CHARACTERS)
+# What staging trims, stated apart from its code: the code points of the Unicode space separators.
+SPACES = (32, 160, 5760, *range(8192, 8203), 8239, 8287, 12288)
+TRIM_CHARS_SQL = " || ".join(f"chr({code})" for code in SPACES)
 
 # A daily batch stamps its tables with the start of its run day and counts ages at it.
 DEFAULT_AS_OF_SQL = "current_date"
@@ -62,10 +61,6 @@ def statement(name: str) -> str:
     raise FileNotFoundError(f"no SQL statement named {name!r}")
 
 
-def available() -> list[str]:
-    return sorted(p.stem for folder in SQL_DIRS for p in folder.glob("*.sql"))
-
-
 def reference_sql(
     name: str,
     as_of_sql: str = DEFAULT_AS_OF_SQL,

@@ -134,8 +134,3 @@ STAGING_JOBS = {
     "appointment_treatments": stg_appointment_treatments,
     "billing": stg_billing,
 }
-
-
-def stage_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Staged DataFrames keyed ``stg_<extract>``."""
-    return {f"stg_{name}": job(raw[name]) for name, job in STAGING_JOBS.items()}

@@ -8,15 +8,13 @@ refresh gets there without rebuilding:
 1. The delivery is staged and its normalised rows (and its patient-dimension rows) are
    written as the delivery's own partition.  A rerun of the same delivery replaces that
    partition, so refreshing twice never duplicates rows.
-2. The periods (appointment year and month) the delivery can change are worked out from
-   small key sets: the periods of its new appointment rows, the periods of existing
-   appointments its invoices and lines refer to, and the NULL period when an invoice or
-   line finds no appointment, when a new appointment has no date, or when a new
-   appointment gives an earlier orphan invoice or line its match.
-3. Only those periods of the appointment marts, the facts and the gold tables are
-   recomputed, from the normalised tables, and written with dynamic partition overwrite;
-   every other period folder is left untouched.  Non-NULL periods are selected by date
-   ranges that reach the Parquet scan of appointments as pushed filters.
+2. A delivery changes the appointment-keyed rows of the appointment ids it names and no
+   others.  Those rows are computed anew: the stored tables are filtered to the ids first, so
+   the joins between invoices, lines and appointments stay as small as the delivery.
+3. The periods (appointment year and month) that hold such rows before or after are written
+   with dynamic partition overwrite: their other rows are taken over as they are stored, and
+   every other period folder is left untouched.  An invoice that was in the NULL period
+   moves to its month when its appointment arrives.  Gold follows the same periods.
 4. The date dimension is re-derived from the appointment dates (one small aggregation).
 """
 
@@ -24,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +45,14 @@ from carepulse.sources.tables import read_table
 # Extracts that grow between deliveries, in the order they are merged.
 GROWING_EXTRACTS = ("patients", "appointments", "appointment_treatments", "billing")
 
-# Appointment-keyed tables, recomputed per period: marts from normalised tables first,
-# then gold from the stored marts.
-PERIOD_MARTS = ("dim_appointments", "fact_billing", "fact_appointment_treatments")
-PERIOD_GOLD = ("gold_financial_analytics", "gold_medical_performance")
+# Appointment-keyed tables with the gold table that follows each.
+PERIOD_MARTS = {
+    "dim_appointments": "gold_medical_performance",
+    "fact_billing": "gold_financial_analytics",
+    "fact_appointment_treatments": None,
+}
 
-# Largest key set (appointment ids of one delivery) broadcast for the period lookup.
+# Largest key set (appointment ids of one delivery) broadcast to the stored tables.
 KEY_SET_BROADCAST_MAX_ROWS = 2_000_000
 
 REFRESH_REPORT_SCHEMA = StructType(
@@ -77,53 +78,9 @@ def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     return model_view(name, read_table(spark, table_path(root, name)))
 
 
-def _period_of(date: Column) -> list[Column]:
-    parts = star.calendar_parts(date)
-    return [parts[c].alias(c) for c in PERIOD_COLUMNS]
-
-
-def affected_periods(
-    appointments: DataFrame,
-    new_appointments: DataFrame,
-    referring_ids: DataFrame,
-    old_orphan_ids: DataFrame,
-) -> list[tuple[int | None, int | None]]:
-    """Periods whose appointment-keyed rows a delivery can change.
-
-    ``appointments`` holds every appointment after the delivery, ``new_appointments`` the
-    delivery's, ``referring_ids`` the appointment ids its invoices and lines refer to and
-    ``old_orphan_ids`` the ids of existing facts in the NULL period.  The result has at
-    most one entry per calendar month, so it is collected.
-    """
-    ids = bounded_broadcast(referring_ids.distinct(), KEY_SET_BROADCAST_MAX_ROWS)
-    referred = appointments.join(ids, "appointment_id", "left_semi").select(_period_of(F.col("scheduled_date")))
-    arrived = new_appointments.select(_period_of(F.col("scheduled_date")))
-    orphans = ids.join(appointments.select("appointment_id"), "appointment_id", "left_anti")
-    rematched = old_orphan_ids.join(
-        bounded_broadcast(new_appointments.select("appointment_id").distinct(), KEY_SET_BROADCAST_MAX_ROWS),
-        "appointment_id",
-        "left_semi",
-    )
-    null_period = (
-        orphans.unionByName(rematched)
-        .limit(1)
-        .select(*[F.lit(None).cast("long").alias(c) for c in PERIOD_COLUMNS])
-    )
-    rows = referred.unionByName(arrived).unionByName(null_period).distinct().collect()
-    return sorted(((r[0], r[1]) for r in rows), key=lambda p: (p[0] is None, p))
-
-
-def _period_filter(date: Column, periods: list[tuple[int | None, int | None]]) -> Column:
-    """Rows whose date falls in one of ``periods``, as date ranges a scan can push down."""
-    condition = F.lit(False)
-    for year, month in periods:
-        if year is None:
-            condition = condition | date.isNull()
-            continue
-        start = dt.date(year, month, 1)
-        end = dt.date(year + (month == 12), month % 12 + 1, 1)
-        condition = condition | ((date >= F.lit(start)) & (date < F.lit(end)))
-    return condition
+def _of_ids(df: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose appointment id, which may be NULL, is among ``ids``."""
+    return df.join(ids, df["appointment_id"].eqNullSafe(ids["named_id"]), how)
 
 
 def _partition_filter(periods: list[tuple[int | None, int | None]]) -> Column:
@@ -158,13 +115,9 @@ def refresh_warehouse(
     report: list[tuple[str, str, int]] = []
     present = [e for e in GROWING_EXTRACTS if e in delivery]
 
-    # Ids of facts now in the NULL period; read before any fact partition is rewritten.
-    old_orphan_ids = (
-        _stored(spark, root, "fact_billing")
-        .where(F.col("date_id").isNull())
-        .select("appointment_id")
-        .unionByName(_stored(spark, root, "fact_appointment_treatments").where(F.col("date_id").isNull()).select("appointment_id"))
-    )
+    # A rerun may bring other rows than the run before it, whose appointments change as well.
+    keyed = [f"int_{extract}" for extract in present if extract != "patients"]
+    replaced = [_named_ids(_delivery_rows(spark, root, name, delivery_id)).checkpoint(eager=True) for name in keyed]
 
     # 1. Stage the delivery and write it as its own partition of each normalised table.
     for extract in present:
@@ -177,46 +130,35 @@ def refresh_warehouse(
             _write_partitions(patients, table_path(root, "dim_patient"), (DELIVERY_COLUMN,))
             report.append(("dim_patient", "appended delivery", 1))
 
-    # 2. Work out the periods the delivery can change.
+    # 2. Compute the rows of all appointments that the delivery names.
     base = {name: _stored(spark, root, name) for name in BASE_TABLES}
-    appointments = base["int_appointments"]
-    empty_ids = appointments.select("appointment_id").limit(0)
-    new_appointments = (
-        _delivery_rows(spark, root, "int_appointments", delivery_id) if "appointments" in present else appointments.limit(0)
-    )
-    referring_ids = empty_ids
-    for extract in ("billing", "appointment_treatments"):
-        if extract in present:
-            referring_ids = referring_ids.unionByName(
-                _delivery_rows(spark, root, f"int_{extract}", delivery_id).select("appointment_id")
-            )
-    periods = affected_periods(appointments, new_appointments, referring_ids, old_orphan_ids)
-
-    # 3. Recompute those periods of the appointment marts, then of gold.
-    if periods:
-        dated = [p for p in periods if p[0] is not None]
-        if len(dated) == len(periods):
-            # Only dated periods: appointments outside them cannot produce rows there.
-            scoped = appointments.where(_period_filter(F.col("scheduled_date"), dated))
-        else:
-            # The NULL period holds orphans, which only the full appointment set reveals.
-            scoped = appointments
-        marts = Warehouse(stored={**base, "int_appointments": scoped}, as_of=as_of, run_ts=run_ts)
-        for name in PERIOD_MARTS:
-            df = marts.model(name).where(_period_filter(F.col("date_id"), periods))
-            _replace_periods(spark, name, df, table_path(root, name), periods)
-            report.append((name, "rewrote periods", len(periods)))
-        stored_marts = {
-            name: model_view(name, read_table(spark, table_path(root, name)).where(_partition_filter(periods)))
-            for name in PERIOD_MARTS
-        }
-        gold_models = Warehouse(stored={**base, **stored_marts}, as_of=as_of, run_ts=run_ts)
-        for name in PERIOD_GOLD:
-            _replace_periods(spark, name, gold_models.model(name), table_path(root, name), periods)
+    if keyed:
+        named = replaced + [_named_ids(_delivery_rows(spark, root, name, delivery_id)) for name in keyed]
+        ids = bounded_broadcast(
+            reduce(DataFrame.unionByName, named).distinct().checkpoint(eager=True), KEY_SET_BROADCAST_MAX_ROWS
+        )
+        touched = {n: _of_ids(base[n], ids) for n in ("int_appointments", "int_appointment_treatments", "int_billing")}
+        marts = Warehouse(stored={**base, **touched}, as_of=as_of, run_ts=run_ts)
+
+        # 3. Rewrite the periods that had or have such rows, then the same periods of gold.
+        for name, gold_name in PERIOD_MARTS.items():
+            path = table_path(root, name)
+            fresh = marts.model(name).checkpoint(eager=True)
+            before = read_table(spark, path)
+            periods = _periods(_of_ids(before, ids).select(*PERIOD_COLUMNS).unionByName(_with_period(fresh)))
+            if not periods:
+                continue
+            kept = _of_ids(before.where(_partition_filter(periods)), ids, "left_anti")
+            _replace_periods(spark, name, model_view(name, kept).unionByName(fresh), path, periods)
             report.append((name, "rewrote periods", len(periods)))
+            if gold_name:
+                mart = model_view(name, read_table(spark, path).where(_partition_filter(periods)))
+                gold_models = Warehouse(stored={**base, name: mart}, as_of=as_of, run_ts=run_ts)
+                _replace_periods(spark, gold_name, gold_models.model(gold_name), table_path(root, gold_name), periods)
+                report.append((gold_name, "rewrote periods", len(periods)))
 
     # 4. The date dimension follows the appointment dates.
-    star.dim_date(appointments).write.mode("overwrite").parquet(table_path(root, "dim_date"))
+    star.dim_date(base["int_appointments"]).write.mode("overwrite").parquet(table_path(root, "dim_date"))
     report.append(("dim_date", "rebuilt", 1))
     return spark.createDataFrame(report, REFRESH_REPORT_SCHEMA)
 
@@ -258,6 +200,20 @@ def _replace_periods(spark: SparkSession, name: str, df: DataFrame, path: str, p
         framed.select(*data_columns).limit(0).write.mode("overwrite").parquet(folder)
 
 
+def _named_ids(df: DataFrame) -> DataFrame:
+    return df.select(F.col("appointment_id").alias("named_id")).distinct()
+
+
+def _with_period(df: DataFrame) -> DataFrame:
+    parts = star.calendar_parts("date_id")
+    return df.select(*[parts[c].alias(c) for c in PERIOD_COLUMNS])
+
+
+def _periods(rows: DataFrame) -> list[tuple[int | None, int | None]]:
+    """The distinct periods of ``rows``: at most one per calendar month, so they are collected."""
+    return [tuple(r) for r in rows.distinct().collect()]
+
+
 def _delivery_rows(spark: SparkSession, root: str, name: str, delivery_id: str) -> DataFrame:
     """The rows one delivery added to a normalised table (its partition only)."""
     stored = read_table(spark, table_path(root, name))
