@@ -5,8 +5,9 @@ the smallest of some ``WINDOW`` neighbours.  Each seed is matched with its first
 corpus only, so a passage in very many documents gives one match for each of them.  A document's
 matches with one other document are chained: matches in the same order in both texts support each
 other, less a cost for the gap between them, and a Fenwick tree over the other text's positions
-finds the best predecessor.  Chains are then aligned word by word, which finds where a passage
-really begins and ends and how much of it is equal.
+finds the best predecessor.  Chains are then aligned word by word, which finds where passages
+really begin and end and how much of them is equal; a chain over a long run of different words
+gives a passage on either side of it.
 """
 
 from __future__ import annotations
@@ -171,24 +172,71 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed(wanted)
 
 
-def align(own: np.ndarray, other: np.ndarray, start: int, end: int, turns: np.ndarray, shifts: np.ndarray) -> tuple[int, int, float]:
-    """First word, number of words and equal share of the passage around a chain.
+def align(own: np.ndarray, other: np.ndarray, turns: np.ndarray, shifts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words around a chain are equal, and the place of each in the other text.
 
     ``own`` and ``other`` hold the words' hashes, and positions count from their beginnings.  Between
     two matches whose distance changes, words may be equal at either distance.
     """
     at = np.arange(len(own))
     before = np.maximum(np.searchsorted(turns, at, "right") - 1, 0)
-    equal = np.zeros(len(own), bool)
-    for shift in (shifts[before], shifts[np.minimum(before + 1, len(shifts) - 1)]):
+    equal, place = np.zeros(len(own), bool), at + shifts[before]
+    for shift in (shifts[np.minimum(before + 1, len(shifts) - 1)], shifts[before]):
         to = at + shift
-        inside = (to >= 0) & (to < len(other))
-        equal[inside] |= own[inside] == other[to[inside]]
-    points = np.where(equal, 1, -2)
-    left = np.append(0, np.cumsum(points[:start][::-1]))
-    right = np.append(0, np.cumsum(points[end:]))
-    first, last = start - int(left.argmax()), end + int(right.argmax())
-    return first, last - first, float(equal[first:last].mean())
+        inside = np.flatnonzero((to >= 0) & (to < len(other)))
+        same = inside[own[inside] == other[to[inside]]]
+        equal[same], place[same] = True, to[same]
+    return equal, place
+
+
+def _between_gaps(equal: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches without a long run of unequal words.
+
+    An equal word gives a point and an unequal one takes two; a stretch ends where the score is
+    highest before it falls by what more than GAP_WORDS unequal words take.
+    """
+    border = np.flatnonzero(np.diff(np.concatenate([[False], equal, [False]]).astype(np.int8))).tolist()
+    found, score, low, high = [], 0, 0, 0
+    start = end = last = border[0] if border else 0
+    for a, b in zip(border[::2], border[1::2], strict=True):
+        score -= 2 * (a - last)
+        if high - score > 2 * GAP_WORDS or score <= low:
+            found.append((start, end))
+            start, low, high = a, score, score
+        score, last = score + b - a, b
+        if score > high:
+            high, end = score, b
+    return [x for x in [*found, (start, end)] if x[0] < x[1]]
+
+
+def _longest(equal: np.ndarray, min_equal: float) -> tuple[int, int]:
+    """The longest stretch between two equal words with a share of at least ``min_equal``."""
+    at = np.flatnonzero(equal)
+    if not len(at):
+        return 0, 0
+    count = np.arange(len(at))
+    most = np.maximum.accumulate((count + 1 - min_equal * (at + 1))[::-1])[::-1]
+    last = np.searchsorted(-most, -(count - min_equal * at) + 1e-9, "right") - 1
+    best = int((at[last] - at).argmax())
+    return int(at[best]), int(at[last[best]]) + 1
+
+
+def equal_stretches(equal: np.ndarray, min_words: int, min_equal: float) -> list[tuple[int, int]]:
+    """Disjoint stretches of at least ``min_words`` words, ``min_equal`` of them equal.
+
+    Stretches that are long enough end at long runs of unequal words; only what is left between
+    them is joined across such runs.
+    """
+    found = [(a, b) for a, b in _between_gaps(equal) if b - a >= min_words and equal[a:b].mean() >= min_equal]
+    rest = list(zip([0, *(b for _, b in found)], [*(a for a, _ in found), len(equal)], strict=True))
+    while rest:
+        a, b = rest.pop()
+        if b - a >= min_words:
+            first, last = _longest(equal[a:b], min_equal)
+            if last - first >= min_words:
+                found.append((a + first, a + last))
+                rest += [(a, a + first), (a + last, b)]
+    return sorted(found)
 
 
 def _align(min_words: int, min_equal: float):
@@ -198,10 +246,9 @@ def _align(min_words: int, min_equal: float):
             for r in (x for i in range(0, batch.num_rows, 100) for x in batch.slice(i, 100).to_pylist()):
                 own, other = (np.frombuffer(r[c], np.int16) for c in ("words", "other_words"))
                 skip, other_skip = max(0, r["start"] - MARGIN), max(0, r["other_start"] - MARGIN)
-                shifts = np.array(r["shifts"]) + skip - other_skip
-                first, n, equal = align(own, other, r["start"] - skip, r["end"] - skip, np.array(r["turns"]) - skip, shifts)
-                if n >= min_words and equal >= min_equal:
-                    found.append((r["doc_id"], first + skip, n, r["other_doc_id"], max(0, first + int(shifts[0]) + other_skip), equal))
+                equal, place = align(own, other, np.array(r["turns"]) - skip, np.array(r["shifts"]) + skip - other_skip)
+                for a, b in equal_stretches(equal, min_words, min_equal):
+                    found.append((r["doc_id"], a + skip, b - a, r["other_doc_id"], int(place[a]) + other_skip, float(equal[a:b].mean())))
             types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.float64()]
             columns = zip(*found, strict=True) if found else [[]] * 6
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [x.split()[0] for x in PASSAGE.split(", ")])

@@ -61,6 +61,21 @@ def test_passages_are_found_with_their_borders(spark):
     assert passage[10] not in text[103] and len(text[103].split()) == 53
 
 
+def test_passages_end_at_long_runs_of_different_words(spark):
+    rng = random.Random(2)
+    head, foot, long = prose(rng, 100), prose(rng, 100), prose(rng, 900)
+    rows = [(i, " ".join(head + prose(rng, 100) + foot), "x") for i in range(2)]
+    rows += [(2 + i, " ".join(long[:450] + prose(rng, 60) + long[450:]), "x") for i in range(2)]
+    found = passages.shared_passages(documents(spark, rows)).collect()
+    places = sorted((r.doc_id, r.first_word, r.n_words, r.other_doc_id, r.other_first_word, r.equal) for r in found)
+    assert places == [(1, 0, 100, 0, 0, 1), (1, 200, 100, 0, 200, 1), (3, 0, 450, 2, 0, 1), (3, 510, 450, 2, 510, 1)]
+
+
+def test_short_stretches_count_together():
+    equal = np.repeat([True, False, True, False, True], [44, 12, 44, 300, 49])
+    assert passages.equal_stretches(equal, 50, 0.8) == [(0, 100)]
+
+
 def test_a_chain_prefers_order_over_stray_matches():
     at, other = [0, 5, 10, 15, 20], [100, 105, 3, 115, 120]
     assert passages.best_chains(at, other)[0] == [0, 1, 3, 4]
