@@ -57,9 +57,10 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             least = np.lib.stride_tricks.sliding_window_view(padded, WINDOW).min(1)
             chosen = np.flatnonzero(whole & (np.lib.stride_tricks.sliding_window_view(least, WINDOW).max(1) == seed))
             doc, own = w.doc[chosen], seed[chosen]
-            # The second time that a text has a seed matches other texts' second time.
+            # In a phrase said over and over, the second time matches other texts' second time.  Each
+            # copy of anything longer matches by itself.
             order = np.lexsort((chosen, own, doc))
-            new = np.append(True, (np.diff(own[order]) != 0) | (np.diff(doc[order]) != 0))[: len(own)]
+            new = np.append(True, (np.diff(own[order]) != 0) | (np.diff(doc[order]) != 0) | (np.diff(chosen[order]) >= MIN_WORDS))[: len(own)]
             time = np.arange(len(own)) - np.maximum.accumulate(np.where(new, np.arange(len(own)), 0))
             with np.errstate(over="ignore"):
                 own[order] += time * 0x9E3779B97F4A7C1
@@ -261,9 +262,10 @@ def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_equal:
     document that a document with a smaller id has as well.
 
     Words are runs without white space, counted from 0 and compared in lower case (A-Z).  Passages
-    have at least ``min_words`` words, ``min_equal`` of them equal.  Repetitions within a document
-    are no shared passages.  NULL, empty and short texts and rows without id have none; rows that
-    repeat an id count as the same document.  Other columns are ignored.
+    have at least ``min_words`` words, ``min_equal`` of them equal.  Each copy of a passage within
+    a document is found, but a document shares nothing with itself.  NULL, empty and short texts and
+    rows without id have none; rows that repeat an id count as the same document.  Other columns
+    are ignored.
     """
     docs = documents.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id is not null and text is not null")
     seeds = stored(docs.mapInArrow(_seeds, "seed long, doc_id long, at int"), "seeds")

@@ -71,6 +71,14 @@ def test_passages_end_at_long_runs_of_different_words(spark):
     assert places == [(1, 0, 100, 0, 0, 1), (1, 200, 100, 0, 200, 1), (3, 0, 450, 2, 0, 1), (3, 510, 450, 2, 510, 1)]
 
 
+def test_every_copy_of_a_passage_is_found(spark):
+    rng = random.Random(3)
+    passage = prose(rng, 80)
+    rows = [(0, " ".join(prose(rng, 30) + passage), "x"), (1, " ".join(passage + prose(rng, 70) + passage + passage), "x")]
+    found = passages.shared_passages(documents(spark, rows)).collect()
+    assert sorted((r.first_word, r.n_words, r.other_first_word) for r in found) == [(0, 80, 30), (150, 80, 30), (230, 80, 30)]
+
+
 def test_short_stretches_count_together():
     equal = np.repeat([True, False, True, False, True], [44, 12, 44, 300, 49])
     assert passages.equal_stretches(equal, 50, 0.8) == [(0, 100)]
