@@ -2,7 +2,9 @@
 
 Every text is thinned to seeds: of the hashes of its runs of ``SEED_WORDS`` words, those that are
 the smallest of some ``WINDOW`` neighbours.  Each seed is matched with its first occurrence in the
-corpus only, so a passage in very many documents gives one match for each of them.  A document's
+corpus only, so a passage in very many documents gives one match for each of them.  The lines of a
+passage may each occur first in another document; therefore longer runs of words that begin at a
+seed are matched in the same way, and lead to a document that has more of the passage.  A document's
 matches with one other document are chained: matches in the same order in both texts support each
 other, less a cost for the gap between them, and a Fenwick tree over the other text's positions
 finds the best predecessor.  Chains are then aligned word by word, which finds where passages
@@ -17,7 +19,7 @@ from itertools import chain as joined
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.llm.text import LOWER, binaries, chunks, flat, hashes, mixed, words
@@ -25,6 +27,8 @@ from carepulse.operators.joins import bounded_broadcast
 from carepulse.sources.tables import stored
 
 SEED_WORDS, WINDOW = 6, 20
+# Runs of 6, 12, 24 and 48 words are matched; a run's key ends in how often its length was doubled.
+DOUBLINGS = 3
 # A gap of this many words costs as much as one matched word gives.
 GAP_WORDS = 10
 MIN_WORDS, MIN_EQUAL = 50, 0.8
@@ -46,34 +50,54 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = len(h) - SEED_WORDS + 1
             if n < 1:
                 continue
-            seed = np.zeros(n, np.uint64)
+            run = np.zeros(n, np.uint64)
             with np.errstate(over="ignore"):
                 for i in range(SEED_WORDS):
-                    seed = seed * np.uint64(0x9E3779B97F4A7C15) + h[i : i + n]
+                    run = run * np.uint64(0x9E3779B97F4A7C15) + h[i : i + n]
+            run = mixed(run)
             whole = w.doc[:n] == w.doc[SEED_WORDS - 1 :]
             # Borders between texts count as largest values, so that windows end there.
-            seed = np.where(whole, mixed(seed), np.int64(2**63 - 1))
+            seed = np.where(whole, run, np.int64(2**63 - 1))
             padded = np.concatenate([np.full(WINDOW - 1, 2**63 - 1), seed, np.full(WINDOW - 1, 2**63 - 1)])
             least = np.lib.stride_tricks.sliding_window_view(padded, WINDOW).min(1)
             chosen = np.flatnonzero(whole & (np.lib.stride_tricks.sliding_window_view(least, WINDOW).max(1) == seed))
-            doc, own = w.doc[chosen], seed[chosen]
-            # In a phrase said over and over, the second time matches other texts' second time.  Each
-            # copy of anything longer matches by itself.
-            order = np.lexsort((chosen, own, doc))
-            new = np.append(True, (np.diff(own[order]) != 0) | (np.diff(doc[order]) != 0) | (np.diff(chosen[order]) >= MIN_WORDS))[: len(own)]
-            time = np.arange(len(own)) - np.maximum.accumulate(np.where(new, np.arange(len(own)), 0))
-            with np.errstate(over="ignore"):
-                own[order] += time * 0x9E3779B97F4A7C1
-            yield pa.record_batch({"seed": own, "doc_id": part["doc_id"].take(pa.array(doc)), "at": (chosen - first[doc]).astype(np.int32)})
+            for doubled in range(DOUBLINGS + 1):
+                length = SEED_WORDS << doubled
+                if doubled:
+                    half = run.view(np.uint64)
+                    with np.errstate(over="ignore"):
+                        run = mixed(half[: -length // 2] * np.uint64(0x9E3779B97F4A7C15) + half[length // 2 :])
+                    chosen = chosen[chosen + length <= len(h)]
+                    chosen = chosen[w.doc[chosen] == w.doc[chosen + length - 1]]
+                if not len(chosen):
+                    break
+                doc = w.doc[chosen]
+                keys = _numbered(run[chosen], doc, chosen) & ~3 | doubled
+                yield pa.record_batch({"seed": keys, "doc_id": part["doc_id"].take(pa.array(doc)), "at": (chosen - first[doc]).astype(np.int32)})
+
+
+def _numbered(keys: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Keys that tell the times apart that a phrase is said over and over.
+
+    The second time matches other texts' second time.  Each copy of anything longer matches by itself.
+    """
+    order = np.lexsort((at, keys, doc))
+    new = np.append(True, (np.diff(keys[order]) != 0) | (np.diff(doc[order]) != 0) | (np.diff(at[order]) >= MIN_WORDS))
+    time = np.arange(len(keys)) - np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
+    with np.errstate(over="ignore"):
+        keys[order] += time * 0x9E3779B97F4A7C1
+    return keys
 
 
-def best_chains(at: list[int], other: list[int]) -> list[list[int]]:
+def best_chains(at: list[int], other: list[int], length: list[int] | None = None) -> list[list[int]]:
     """Disjoint chains of matches, best first, as indices; matches are sorted by ``at``.
 
-    A match gives SEED_WORDS points at most (fewer where it overlaps the one before), and every
-    GAP_WORDS words between two matches, in either text, take one away.
+    A match gives a point for each of its words (SEED_WORDS without ``length``) at most, fewer
+    where it overlaps the one before, and every GAP_WORDS words between the beginnings of two
+    matches, in either text, take one away.
     """
     n = len(at)
+    length = length or [SEED_WORDS] * n
     rank = {x: i + 1 for i, x in enumerate(sorted(set(other)))}
     tree: list[tuple[float, int]] = [(-1e18, -1)] * (len(rank) + 1)
     score, parent = [0.0] * n, [-1] * n
@@ -88,7 +112,8 @@ def best_chains(at: list[int], other: list[int]) -> list[list[int]]:
                 if value - toll > best[0]:
                     best = (value - toll, j)
                 place &= place - 1
-            gain = SEED_WORDS if best[1] < 0 else min(SEED_WORDS, at[same] - at[best[1]])
+            j = best[1]
+            gain = length[same] if j < 0 else min(length[same], at[same] - at[j] + max(0, length[same] - length[j]))
             score[same], parent[same] = best[0] + gain, best[1]
             same += 1
         for j in range(i, same):
@@ -112,28 +137,39 @@ def best_chains(at: list[int], other: list[int]) -> list[list[int]]:
 
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chains of rows sorted by document, other document and position."""
-    names = ("doc_id", "other_doc_id", "at", "other_at")
-    left = [np.zeros(0, np.int64)] * 4
+    names = ("doc_id", "other_doc_id", "at", "other_at", "n_words")
+    left = [np.zeros(0, np.int64)] * 5
     for batch in joined(batches, [None]):
         if batch is not None:
             left = [np.append(x, batch[c].to_numpy()) for x, c in zip(left, names, strict=True)]
-        doc, ref, at, other = left
-        if not len(doc):
+        if not len(left[0]):
+            continue
+        # Of the runs that begin at the same two places, the longest comes last.
+        last = np.append(np.any([np.diff(x) != 0 for x in left[:4]], 0), True)
+        left = [x[last] for x in left]
+        doc, ref, at, other, length = left
+        pairs = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(ref) != 0)))
+        done = len(doc) if batch is None else int(pairs[-1])
+        left = [x[done:] for x in left]
+        if not done:
             continue
-        border = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(ref) != 0)))
-        border = np.append(border, len(doc)) if batch is None else border
+        # Copies of a passage lie at distances that are at least MIN_WORDS apart, and are chained by themselves.
+        order = np.lexsort(((other - at)[:done], ref[:done], doc[:done]))
+        apart = np.append(True, (np.diff(doc[order]) != 0) | (np.diff(ref[order]) != 0) | (np.diff((other - at)[order]) >= MIN_WORDS))
+        order = order[np.lexsort((other[order], at[order], np.cumsum(apart)))]
+        doc, ref, at, other, length = (x[order] for x in (doc, ref, at, other, length))
+        border = np.append(np.flatnonzero(apart), done)
         rows = []
         for a, b in zip(border[:-1].tolist(), border[1:].tolist(), strict=True):
-            x, y = at[a:b].tolist(), other[a:b].tolist()
-            for own in best_chains(x, y):
+            x, y, n = at[a:b].tolist(), other[a:b].tolist(), length[a:b].tolist()
+            for own in best_chains(x, y, n):
                 shift = [y[i] - x[i] for i in own]
                 turn = [i for i in range(len(own)) if not i or shift[i] != shift[i - 1]]
-                rows.append((int(doc[a]), int(ref[a]), x[own[0]], x[own[-1]] + SEED_WORDS, y[own[0]], y[own[-1]] + SEED_WORDS, [x[own[i]] for i in turn], [shift[i] for i in turn]))
+                rows.append((int(doc[a]), int(ref[a]), x[own[0]], max(x[i] + n[i] for i in own), y[own[0]], max(y[i] + n[i] for i in own), [x[own[i]] for i in turn], [shift[i] for i in turn]))
         if rows:
             columns = list(zip(*rows, strict=True))
             types = [pa.int64(), pa.int64(), *[pa.int32()] * 4, pa.list_(pa.int32()), pa.list_(pa.int32())]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "other_doc_id", "start", "end", "other_start", "other_end", "turns", "shifts"])
-        left = [x[border[-1] :] for x in left]
 
 
 def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,16 +299,16 @@ def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_equal:
 
     Words are runs without white space, counted from 0 and compared in lower case (A-Z).  Passages
     have at least ``min_words`` words, ``min_equal`` of them equal.  Each copy of a passage within
-    a document is found, but a document shares nothing with itself.  NULL, empty and short texts and
-    rows without id have none; rows that repeat an id count as the same document.  Other columns
-    are ignored.
+    a document is found, but a document shares nothing with itself.  A passage that lies within
+    another one of its document is not listed again.  NULL, empty and short texts and rows without
+    id have none; rows that repeat an id count as the same document.  Other columns are ignored.
     """
     docs = documents.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id is not null and text is not null")
     seeds = stored(docs.mapInArrow(_seeds, "seed long, doc_id long, at int"), "seeds")
     first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
     first = stored(first.where("first.doc_id != last").select("seed", F.col("first.doc_id").alias("other_doc_id"), F.col("first.at").alias("other_at")), "first-seeds")
-    matches = seeds.join(first, "seed").where("doc_id != other_doc_id").select("doc_id", "other_doc_id", "at", "other_at")
-    matches = matches.repartition("doc_id").sortWithinPartitions("doc_id", "other_doc_id", "at", "other_at")
+    matches = seeds.join(first, "seed").where("doc_id != other_doc_id").selectExpr("doc_id", "other_doc_id", "at", "other_at", f"shiftleft({SEED_WORDS}, cast(seed & 3 as int)) n_words")
+    matches = matches.repartition("doc_id").sortWithinPartitions("doc_id", "other_doc_id", "at", "other_at", "n_words")
     chains = "doc_id long, other_doc_id long, start int, end int, other_start int, other_end int, turns array<int>, shifts array<int>"
     chains = stored(matches.mapInArrow(_chain, chains).where(F.expr(f"end - start + {2 * MARGIN} >= {min_words}")), "chains")
     # A stretch that many documents share is cut out once.
@@ -283,7 +319,10 @@ def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_equal:
     cut = stored(rows.mapInArrow(_cut, "doc_id long, start int, end int, words binary"), "stretch-words")
     other = cut.selectExpr("doc_id other_doc_id", "start other_start", "end other_end", "words other_words")
     pairs = chains.join(cut, ["doc_id", "start", "end"]).join(other, ["other_doc_id", "other_start", "other_end"])
-    return pairs.mapInArrow(_align(min_words, min_equal), PASSAGE)
+    found = pairs.mapInArrow(_align(min_words, min_equal), PASSAGE)
+    before = Window.partitionBy("doc_id").orderBy("first_word", F.desc("n_words"), "other_doc_id", "other_first_word").rowsBetween(Window.unboundedPreceding, -1)
+    found = found.withColumn("reached", F.max(F.expr("first_word + n_words")).over(before))
+    return found.where("reached is null or first_word + n_words > reached").drop("reached")
 
 
 def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:

@@ -79,6 +79,16 @@ def test_every_copy_of_a_passage_is_found(spark):
     assert sorted((r.first_word, r.n_words, r.other_first_word) for r in found) == [(0, 80, 30), (150, 80, 30), (230, 80, 30)]
 
 
+def test_a_passage_of_frequent_lines_is_found_where_it_is_whole(spark):
+    rng = random.Random(4)
+    lines = [prose(rng, 40) for _ in range(5)]
+    passage = [word for line in lines for word in line]
+    rows = [(i, " ".join(prose(rng, 60) + line + prose(rng, 60)), "x") for i, line in enumerate(lines)]
+    rows += [(10 + i, " ".join(prose(rng, 70 + i) + passage + prose(rng, 70)), "x") for i in range(2)]
+    found = passages.shared_passages(documents(spark, rows)).collect()
+    assert [(r.doc_id, r.first_word, r.n_words, r.other_doc_id, r.other_first_word) for r in found] == [(11, 71, 200, 10, 70)]
+
+
 def test_short_stretches_count_together():
     equal = np.repeat([True, False, True, False, True], [44, 12, 44, 300, 49])
     assert passages.equal_stretches(equal, 50, 0.8) == [(0, 100)]
