@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm import embedding_dedup, host_quality, language_model, packing, passages, pieces, simhash, toxicity, url_filter
+from carepulse.llm import byte_bpe, embedding_dedup, host_quality, language_model, packing, passages, phrases, pieces, simhash, toxicity, url_filter
 from carepulse.llm import personal_data as personal_data_spans
 
 # The longest rule that fits a page decides.
@@ -67,17 +67,29 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failure_rate")
 
 
+ENCODING_DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+
+
+def _digests(doc_id: pa.Array, ids: np.ndarray, at: np.ndarray, text: np.ndarray, text_at: np.ndarray) -> pa.RecordBatch:
+    def each(data: np.ndarray, offsets: np.ndarray) -> list[str]:
+        return [hashlib.sha256(data[a:b]).hexdigest() for a, b in pairwise(offsets.tolist())]
+
+    return pa.record_batch({"doc_id": doc_id, "n_tokens": np.diff(at), "ids_sha256": each(ids, at), "decoded_sha256": each(text, text_at)})
+
+
 def piece_encodings(spark: SparkSession, source: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text that they decode to."""
+    return pieces.encode_documents(read(spark, source, "documents"), vocabulary("piece_bpe_32k.model"), _digests, ENCODING_DIGESTS)
+
 
-    def digests(doc_id: pa.Array, ids: np.ndarray, at: np.ndarray, text: np.ndarray, text_at: np.ndarray) -> pa.RecordBatch:
-        def each(data: np.ndarray, offsets: np.ndarray) -> list[str]:
-            return [hashlib.sha256(data[a:b]).hexdigest() for a, b in pairwise(offsets.tolist())]
+def byte_encodings(spark: SparkSession, source: str) -> DataFrame:
+    """Digests of each document's byte-level ids and of the bytes that they decode to."""
+    return byte_bpe.encode_documents(read(spark, source, "documents"), vocabulary("byte_bpe_multi_50k.tiktoken"), _digests, ENCODING_DIGESTS)
 
-        return pa.record_batch({"doc_id": doc_id, "n_tokens": np.diff(at), "ids_sha256": each(ids, at), "decoded_sha256": each(text, text_at)})
 
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return pieces.encode_documents(read(spark, source, "documents"), vocabulary("piece_bpe_32k.model"), digests, schema)
+def phrase_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """Each language's best phrases of two to four words."""
+    return phrases.collocations(read(spark, source, "documents"))
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
