@@ -34,7 +34,7 @@ NO_LANGUAGE = "und"
 
 # Places in a text that one group of trees may hold, and how many a beginning may have before it is
 # dealt by its longer ones.
-GROUP_PLACES = 2_000_000
+GROUP_PLACES = 500_000
 HEAVY = GROUP_PLACES // 8
 # Counts that a task gathers before it hands them on.
 PENDING = 4_000_000
