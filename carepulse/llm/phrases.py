@@ -37,7 +37,9 @@ NO_LANGUAGE = "und"
 GROUP_PLACES = 500_000
 HEAVY = GROUP_PLACES // 8
 # Counts that a task gathers before it hands them on.
-PENDING = 4_000_000
+PENDING = 1_000_000
+# Bytes of text worked on at a time: for beginnings, which are gathered anyway, and for leaves.
+PART_BYTES, LEAF_BYTES = 1_000_000, 3_000_000
 # Bits of the bitmap for each frequent beginning, and its most bits: 32 MB.
 BITS_EACH, MOST_BITS = 32, 2**28
 BLOCK = 32768  # bits that Spark's bitmap functions keep together
@@ -89,7 +91,7 @@ def count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     keys: list[np.ndarray] = []
     counts: list[np.ndarray] = []
     for batch in batches:
-        for part in chunks(batch):
+        for part in chunks(batch, size=PART_BYTES):
             p = Places(part)
             key, count = np.unique(np.concatenate([p.begin[1], p.begin[2][p.follow > 0]]), return_counts=True)
             keys.append(key)
@@ -191,7 +193,7 @@ def phrase_counts(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFrame
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch):
+            for part in chunks(batch, size=LEAF_BYTES):
                 yield partitioning.value.leaves(part)
 
     leaves = documents.mapInArrow(deal, "part long, lang string, phrase string, n long, whole_from long")
