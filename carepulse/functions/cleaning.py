@@ -82,6 +82,21 @@ def money(c: str | Column) -> Column:
     return _col(c).cast(MONEY)
 
 
+def is_malformed(c: str | Column, kind: str) -> Column:
+    """Whether staging would fail on a value: text that is there but cannot be read as ``kind``.
+
+    ``kind`` is ``mixed date``, ``time`` or the name of a type.
+    """
+    c = _col(c)
+    if kind == "mixed date":
+        read = F.when(c.contains("/"), F.try_to_timestamp(clean_trim(c), F.lit("d/M/yyyy")).cast("date")).otherwise(c.try_cast("date"))
+    elif kind == "time":
+        read = F.try_to_timestamp(c, F.lit("H:mm[:ss]"))
+    else:
+        read = c.try_cast(kind)
+    return c.isNotNull() & read.isNull()
+
+
 def full_name(first: str | Column, last: str | Column) -> Column:
     """First and last name joined by one space; NULL when either part is NULL."""
     return F.concat(_col(first), F.lit(" "), _col(last))

@@ -1,8 +1,8 @@
-"""Gold: two wide, record-level tables for reporting.
+"""Gold: three wide, record-level tables for reporting.
 
-The financial table has one row per invoice fact and the medical table one row per
-appointment of every status, each labelled with period, clinic and doctor and stamped with
-the run time.  Both are stored partitioned by year and month, so reports on a period read
+The financial table has one row per invoice fact, the medical table one row per appointment of
+every status and the treatment table one row per performed treatment, each labelled with period,
+clinic and doctor and stamped with the run time.  They are stored partitioned by year and month, so reports on a period read
 only its folders.
 
 Period columns come from the date dimension.  Every fact date is an appointment date and
@@ -23,7 +23,7 @@ from carepulse.operators.star import calendar_parts
 
 GOLD_PARTITION_COLUMNS = ("year", "month")
 
-# Column order of the two gold tables.
+# Column order of the gold tables.
 GOLD_COLUMNS = {
     "gold_financial_analytics": [
         "year",
@@ -53,6 +53,24 @@ GOLD_COLUMNS = {
         "appointment_type",
         "_updated_at",
     ],
+    "gold_appointment_treatments": [
+        "year",
+        "month",
+        "clinic_name",
+        "clinic_city",
+        "doctor_id",
+        "doctor_name",
+        "doctor_specialty",
+        "appointment_treatment_id",
+        "appointment_id",
+        "treatment_code",
+        "treatment_name",
+        "treatment_specialty",
+        "base_price",
+        "duration_minutes",
+        "actual_price",
+        "_updated_at",
+    ],
 }
 
 
@@ -128,3 +146,34 @@ def gold_medical_performance(
         "appointment_type",
         run_timestamp(run_ts).alias("_updated_at"),
     )
+
+
+def gold_appointment_treatments(
+    fact_appointment_treatments: DataFrame,
+    dim_clinic: DataFrame,
+    dim_doctor: DataFrame,
+    dim_treatment: DataFrame,
+    run_ts: dt.datetime | str | None = None,
+) -> DataFrame:
+    """Each performed treatment with period, clinic, doctor and catalogue entry.
+
+    Lines of inactive or unknown treatments stay, without a catalogue entry.
+    """
+    clinics = dim_clinic.select("clinic_id", "clinic_name", F.col("city").alias("clinic_city"))
+    doctors = dim_doctor.select(
+        F.col("doctor_id").alias("matched_doctor_id"),
+        full_name("first_name", "last_name").alias("doctor_name"),
+        F.col("specialty").alias("doctor_specialty"),
+    )
+    treatments = dim_treatment.withColumnRenamed("specialty", "treatment_specialty")
+    parts = calendar_parts("date_id")
+    labelled = (
+        fact_appointment_treatments.withColumns({c: parts[c] for c in GOLD_PARTITION_COLUMNS})
+        .join(bounded_broadcast(clinics), "clinic_id", "left")
+        .join(bounded_broadcast(doctors), F.col("doctor_id") == F.col("matched_doctor_id"), "left")
+        .drop("doctor_id")
+        .withColumnRenamed("matched_doctor_id", "doctor_id")
+        .join(bounded_broadcast(treatments), "treatment_code", "left")
+        .withColumn("_updated_at", run_timestamp(run_ts))
+    )
+    return labelled.select(*GOLD_COLUMNS["gold_appointment_treatments"])

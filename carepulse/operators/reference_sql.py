@@ -41,6 +41,7 @@ MODEL_ORDER = (
     "fact_appointment_treatments",
     "gold_financial_analytics",
     "gold_medical_performance",
+    "gold_appointment_treatments",
 )
 
 # What staging trims, stated apart from its code: the code points of the Unicode space separators.

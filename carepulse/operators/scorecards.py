@@ -15,11 +15,11 @@ from carepulse.functions.measures import MONEY_TOTAL, money_sum, rounded_percent
 from carepulse.operators.reports import COMPLETED, is_completed
 
 
-def clinic_month_scorecard(fin: DataFrame, med: DataFrame) -> DataFrame:
-    """One row per clinic name and month present in either gold table: revenue and
+def clinic_month_scorecard(fin: DataFrame, med: DataFrame, clinic: str = "clinic_name") -> DataFrame:
+    """One row per clinic name (or ``clinic_city``) and month present in either gold table: revenue and
     invoices from the financial side, appointments, completions and completion rate from
     the medical side.  NULL keys form one group shared by both sides."""
-    keys = ["clinic_name", "year", "month"]
+    keys = [clinic, "year", "month"]
     money_rows = fin.select(
         *keys,
         F.col("total_amount").alias("amount"),

@@ -1,6 +1,7 @@
 """Merging a new delivery of extracts into a built warehouse.
 
-A delivery holds new rows of the growing extracts: appointments, treatment lines, invoices
+New and changed clinics, doctors and treatments are merged by key, see ``merge_masters``.  Beside
+them a delivery holds new rows of the growing extracts: appointments, treatment lines, invoices
 and patients (re-sent rows with a changed status included).  The warehouse keeps every
 row, so after a refresh each model must equal a full rebuild over all deliveries; the
 refresh gets there without rebuilding:
@@ -49,7 +50,14 @@ GROWING_EXTRACTS = ("patients", "appointments", "appointment_treatments", "billi
 PERIOD_MARTS = {
     "dim_appointments": "gold_medical_performance",
     "fact_billing": "gold_financial_analytics",
-    "fact_appointment_treatments": None,
+    "fact_appointment_treatments": "gold_appointment_treatments",
+}
+
+# Master tables: their key, their dimension, and what other tables show of them (None: all of it).
+MASTERS = {
+    "clinics": ("clinic_id", "dim_clinic", ("clinic_name", "city")),
+    "doctors": ("doctor_id", "dim_doctor", ("first_name", "last_name", "specialty")),
+    "treatments_catalog": ("treatment_code", "dim_treatment", None),
 }
 
 # Largest key set (appointment ids of one delivery) broadcast to the stored tables.
@@ -102,18 +110,17 @@ def refresh_warehouse(
     run_ts: dt.datetime | str | None = None,
 ) -> DataFrame:
     """Merge ``delivery`` (raw DataFrames keyed by extract name) into the warehouse at
-    ``root``; returns, per table, what was written and how many partitions.
-
-    Changed clinics, doctors or treatments touch every period, so a delivery that has them is
-    rejected: it needs a full build."""
+    ``root``; returns, per table, what was written and how many partitions."""
     configure(spark)
     if run_ts is None:
         run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    masters = sorted(set(delivery) - set(GROWING_EXTRACTS))
-    if masters:
-        raise ValueError(f"a refresh merges {', '.join(GROWING_EXTRACTS)}; a delivery with {', '.join(masters)} needs a full build")
-    report: list[tuple[str, str, int]] = []
+    unknown = sorted(set(delivery) - set(GROWING_EXTRACTS) - set(MASTERS))
+    if unknown:
+        raise ValueError(f"not an extract: {', '.join(unknown)}")
+    report = merge_masters(spark, root, {e: delivery[e] for e in MASTERS if e in delivery}, run_ts)
     present = [e for e in GROWING_EXTRACTS if e in delivery]
+    if not present:
+        return spark.createDataFrame(report, REFRESH_REPORT_SCHEMA)
 
     # A rerun may bring other rows than the run before it, whose appointments change as well.
     keyed = [f"int_{extract}" for extract in present if extract != "patients"]
@@ -142,20 +149,10 @@ def refresh_warehouse(
 
         # 3. Rewrite the periods that had or have such rows, then the same periods of gold.
         for name, gold_name in PERIOD_MARTS.items():
-            path = table_path(root, name)
-            fresh = marts.model(name).checkpoint(eager=True)
-            before = read_table(spark, path)
-            periods = _periods(_of_ids(before, ids).select(*PERIOD_COLUMNS).unionByName(_with_period(fresh)))
-            if not periods:
-                continue
-            kept = _of_ids(before.where(_partition_filter(periods)), ids, "left_anti")
-            _replace_periods(spark, name, model_view(name, kept).unionByName(fresh), path, periods)
-            report.append((name, "rewrote periods", len(periods)))
-            if gold_name:
-                mart = model_view(name, read_table(spark, path).where(_partition_filter(periods)))
-                gold_models = Warehouse(stored={**base, name: mart}, as_of=as_of, run_ts=run_ts)
-                _replace_periods(spark, gold_name, gold_models.model(gold_name), table_path(root, gold_name), periods)
-                report.append((gold_name, "rewrote periods", len(periods)))
+            periods = _rewrite_rows(spark, root, name, marts.model(name), ids)
+            if periods:
+                _rewrite_gold(spark, root, name, gold_name, base, periods, run_ts)
+                report += [(name, "rewrote periods", len(periods)), (gold_name, "rewrote periods", len(periods))]
 
     # 4. The date dimension follows the appointment dates.
     star.dim_date(base["int_appointments"]).write.mode("overwrite").parquet(table_path(root, "dim_date"))
@@ -163,6 +160,90 @@ def refresh_warehouse(
     return spark.createDataFrame(report, REFRESH_REPORT_SCHEMA)
 
 
+def _rewrite_rows(spark: SparkSession, root: str, name: str, fresh: DataFrame, ids: DataFrame) -> list[tuple[int | None, int | None]]:
+    """Put ``fresh`` in the place of a mart's rows of the appointments ``ids``; returns the periods
+    written, whose other rows are taken over."""
+    path = table_path(root, name)
+    fresh = fresh.checkpoint(eager=True)
+    before = read_table(spark, path)
+    periods = _periods(_of_ids(before, ids).select(*PERIOD_COLUMNS).unionByName(_with_period(fresh)))
+    if periods:
+        kept = _of_ids(before.where(_partition_filter(periods)), ids, "left_anti")
+        _replace_periods(spark, name, model_view(name, kept).unionByName(fresh), path, periods)
+    return periods
+
+
+def _rewrite_gold(spark: SparkSession, root: str, mart: str, gold_name: str, base: Mapping[str, DataFrame], periods, run_ts) -> None:
+    """Build some periods of a gold table anew from its stored mart."""
+    rows = model_view(mart, read_table(spark, table_path(root, mart)).where(_partition_filter(periods)))
+    models = Warehouse(stored={**base, mart: rows}, run_ts=run_ts)
+    _replace_periods(spark, gold_name, models.model(gold_name), table_path(root, gold_name), periods)
+
+
+def merge_masters(
+    spark: SparkSession, root: str, delivery: Mapping[str, DataFrame], run_ts: dt.datetime | str | None = None
+) -> list[tuple[str, str, int]]:
+    """Merge new and changed clinics, doctors and treatments; returns a report as a refresh does.
+
+    Delivered rows replace stored ones with the same key, and all others stay.  Only what shows a
+    changed row is written again: the labels of its appointments, and the gold tables of the periods
+    that have such appointments.  Facts hold keys alone and stay as they are.  The master tables
+    themselves come last, so a merge that was stopped finds its changes again when it is repeated,
+    and one that is complete finds none.
+    """
+    merged: dict[str, DataFrame] = {}
+    shown: dict[str, DataFrame] = {}
+    written: list[str] = []
+    checkpoint_root(spark)
+    for extract, raw in delivery.items():
+        key, dimension, labels = MASTERS[extract]
+        name = f"int_{extract}"
+        rows = entities.normalise(name, staging.STAGING_JOBS[extract](raw)).checkpoint(eager=True)
+        before = _stored(spark, root, name)
+        changed = rows.subtract(before).select(key).distinct().checkpoint(eager=True)
+        if changed.isEmpty():
+            continue
+        table = before.join(changed, key, "left_anti").unionByName(rows.join(changed, key, "left_semi"))
+        merged[name] = table.select(before.columns).checkpoint(eager=True)
+        merged[dimension] = Warehouse(stored={name: merged[name]}).model(dimension)
+        columns = [key, *(labels or [c for c in rows.columns if c != key])]
+        relabelled = rows.select(columns).subtract(before.select(columns)).select(key).distinct().checkpoint(eager=True)
+        if not relabelled.isEmpty():
+            shown[key] = bounded_broadcast(relabelled)
+        written += [name, dimension]
+    base = {name: _stored(spark, root, name) for name in BASE_TABLES} | merged
+    report: list[tuple[str, str, int]] = []
+
+    def showing(df: DataFrame, columns: list[str]) -> DataFrame | None:
+        """``columns`` of the rows that refer to a changed master, some of them more than once."""
+        found = [df.join(keys, key, "left_semi").select(*columns) for key, keys in shown.items() if key in df.columns]
+        return reduce(DataFrame.unionByName, found) if found else None
+
+    for mart, gold_name in PERIOD_MARTS.items():
+        if mart == "dim_appointments":
+            ids = showing(base["int_appointments"], ["appointment_id"])
+            if ids is None:
+                continue
+            ids = bounded_broadcast(_named_ids(ids).checkpoint(eager=True), KEY_SET_BROADCAST_MAX_ROWS)
+            models = Warehouse(stored={**base, "int_appointments": _of_ids(base["int_appointments"], ids)})
+            periods = _rewrite_rows(spark, root, mart, models.model(mart), ids)
+            report.append((mart, "rewrote periods", len(periods)))
+        else:
+            facts = read_table(spark, table_path(root, mart))
+            found = showing(facts, list(PERIOD_COLUMNS))
+            periods = _periods(found) if found is not None else []
+        if periods:
+            _rewrite_gold(spark, root, mart, gold_name, base, periods, run_ts)
+            report.append((gold_name, "rewrote periods", len(periods)))
+    for name in written:
+        if name in PARTITIONING:
+            _write_partitions(storage_frame(name, merged[name]), table_path(root, name), PARTITIONING[name])
+        else:
+            merged[name].write.mode("overwrite").parquet(table_path(root, name))
+        report.append((name, "merged", 1))
+    return report
+
+
 # Tables a refresh reads as they are stored.
 BASE_TABLES = (
     "int_clinics",

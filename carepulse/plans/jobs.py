@@ -12,8 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import identity, no_show, profiling, quality, reports, scorecards, sketches
-from carepulse.plans import loading, warehouse
+from carepulse.operators import demand, identity, no_show, profiling, quality, receivables, reports, scorecards, sketches, workload
+from carepulse.plans import loading, quarantine, warehouse
 from carepulse.plans.warehouse import PARTITIONING, Warehouse, model_view, storage_frame
 from carepulse.session import configure, scratch_path
 from carepulse.sources.extracts import read_extracts
@@ -149,6 +149,12 @@ def gold_medical_performance(
     return _stored_by_period(spark, "gold_medical_performance", model(spark, source, "gold_medical_performance", run_ts=run_ts))
 
 
+def gold_appointment_treatments(
+    spark: SparkSession, source: str, run_ts: dt.datetime | str | None = None
+) -> DataFrame:
+    return _stored_by_period(spark, "gold_appointment_treatments", model(spark, source, "gold_appointment_treatments", run_ts=run_ts))
+
+
 # --- indicators and business questions ---------------------------------------------------
 
 
@@ -325,6 +331,36 @@ def clinic_month_scorecard(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.clinic_month_scorecard(w["gold_financial_analytics"], w["gold_medical_performance"])
 
 
+def clinic_month_scorecard_by_city(spark: SparkSession, source: str) -> DataFrame:
+    w = open_warehouse(spark, source)
+    return scorecards.clinic_month_scorecard(w["gold_financial_analytics"], w["gold_medical_performance"], "clinic_city")
+
+
+def doctor_day_workload(spark: SparkSession, source: str) -> DataFrame:
+    w = open_warehouse(spark, source)
+    return workload.doctor_day_workload(w["stg_appointments"], w["stg_appointment_treatments"], w["stg_treatments_catalog"])
+
+
+def invoice_line_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    w = open_warehouse(spark, source)
+    return workload.invoice_line_reconciliation(w["stg_billing"], w["stg_appointment_treatments"])
+
+
+def receivables_aging(spark: SparkSession, source: str, as_of: dt.date | str = receivables.DEFAULT_AS_OF) -> DataFrame:
+    w = open_warehouse(spark, source)
+    return receivables.receivables_aging(w["stg_billing"], w["stg_appointments"], as_of)
+
+
+def insurer_exposure_by_clinic(spark: SparkSession, source: str) -> DataFrame:
+    w = open_warehouse(spark, source)
+    return receivables.insurer_exposure_by_clinic(w["fact_billing"], w["stg_patients"], w["stg_clinics"])
+
+
+def clinic_demand_forecast(spark: SparkSession, source: str, as_of: dt.date | str = demand.DEFAULT_AS_OF) -> DataFrame:
+    w = open_warehouse(spark, source)
+    return demand.clinic_demand_forecast(w["stg_appointments"], w["stg_clinics"], as_of)
+
+
 def doctor_activity_summary(spark: SparkSession, source: str) -> DataFrame:
     w = open_warehouse(spark, source)
     return scorecards.doctor_activity_summary(
@@ -358,6 +394,12 @@ def load_raw_extracts(spark: SparkSession, source: str) -> DataFrame:
     return loading.load_raw_extracts(spark, source, scratch_path(spark, "raw-extracts"))
 
 
+def quarantine_extract_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Sort the extracts' rows into a new folder under the checkpoint root; return what was set aside."""
+    configure(spark)
+    return quarantine.quarantine_extracts(spark, read_extracts(spark, source), scratch_path(spark, "quarantine"))
+
+
 def build_warehouse(spark: SparkSession, source: str) -> DataFrame:
     """Build all 24 models into a new warehouse folder under the checkpoint root."""
     configure(spark)

@@ -49,6 +49,8 @@ MODEL_LAYERS = {
     "gold_financial_analytics": "gold",
     "gold_medical_performance": "gold",
 }
+# A wide table on top of the models: built, stored and refreshed with them, but not reported.
+STORED_LAYERS = {**MODEL_LAYERS, "gold_appointment_treatments": "gold"}
 
 # Storage layout.  Normalised tables and the patient dimension are stored per delivery, so a
 # later delivery appends its own folder and a rerun replaces only that folder.  Tables keyed
@@ -73,6 +75,7 @@ PERIOD_TABLES = (
     "fact_appointment_treatments",
     "gold_financial_analytics",
     "gold_medical_performance",
+    "gold_appointment_treatments",
 )
 PARTITIONING = {
     **{name: (DELIVERY_COLUMN,) for name in DELIVERY_TABLES},
@@ -165,6 +168,9 @@ class Warehouse:
                 m("fact_billing"), m("dim_clinic"), m("dim_doctor"), self.run_ts
             ),
             "gold_medical_performance": lambda: gold.gold_medical_performance(m("dim_appointments"), self.run_ts),
+            "gold_appointment_treatments": lambda: gold.gold_appointment_treatments(
+                m("fact_appointment_treatments"), m("dim_clinic"), m("dim_doctor"), m("dim_treatment"), self.run_ts
+            ),
         }
 
     @classmethod
@@ -187,7 +193,7 @@ class Warehouse:
         """
         stored = {
             name: model_view(name, read_table(spark, table_path(root, name)))
-            for name, layer in MODEL_LAYERS.items()
+            for name, layer in STORED_LAYERS.items()
             if layer != "staging"
         }
         return cls(raw, stored=stored)
@@ -204,7 +210,7 @@ class Warehouse:
 
 
 def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{MODEL_LAYERS[name]}/{name}"
+    return f"{root.rstrip('/')}/{STORED_LAYERS[name]}/{name}"
 
 
 def _store(name: str, df: DataFrame, path: str) -> tuple[DataFrame, int]:
@@ -246,7 +252,7 @@ def build_warehouse(
         # Each layer reads the stored tables of the layers before it; the tables of one
         # layer are independent, so their writes run as concurrent Spark jobs.
         current = computed if layer == "intermediate" else Warehouse(raw, as_of=as_of, run_ts=run_ts, stored=stored)
-        names = [n for n, model_layer in MODEL_LAYERS.items() if model_layer == layer]
+        names = [n for n, model_layer in STORED_LAYERS.items() if model_layer == layer]
         plans = {n: current.model(n) for n in names}
         with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
             done = dict(zip(names, pool.map(lambda n: _store(n, plans[n], table_path(out_dir, n)), names)))

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from carepulse.plans import incremental, warehouse
 from carepulse.sources.extracts import EXTRACT_NAMES, read_extract, read_extracts
@@ -32,7 +33,7 @@ def split_delivery(source: Path, first: Path, second: Path, share: float) -> Non
 
 def stored_rows(spark, root):
     stored = warehouse.Warehouse.from_stored(spark, root)
-    names = [n for n, layer in warehouse.MODEL_LAYERS.items() if layer != "staging"]
+    names = [n for n, layer in warehouse.STORED_LAYERS.items() if layer != "staging"]
     return {n: normalised([tuple(r) for r in stored.model(n).collect()]) for n in names}
 
 
@@ -57,3 +58,28 @@ def test_refresh_equals_full_rebuild_and_is_idempotent(spark, folder):
     again = stored_rows(spark, root)
     for name, rows in expected.items():
         assert again[name] == rows, name
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_merged_masters_reach_every_model_and_merging_twice_changes_nothing(spark, folder):
+    """The earlier clinics, doctors and treatments are made up from the later ones."""
+    raw = read_extracts(spark, str(data_root() / folder))
+    labels = {"clinics": ("clinic_id", "name"), "doctors": ("doctor_id", "specialty"), "treatments_catalog": ("treatment_code", "base_price")}
+    earlier = dict(raw)
+    for name, (key, label) in labels.items():
+        changed = F.when(F.col(key).endswith("4"), "12").otherwise(F.col(label))
+        earlier[name] = raw[name].where(~F.col(key).endswith("1")).withColumn(label, changed)
+    base = tempfile.mkdtemp(prefix="carepulse-masters-")
+    warehouse.build_warehouse(spark, earlier, f"{base}/merged", AS_OF, RUN_TS)
+    warehouse.build_warehouse(spark, raw, f"{base}/full", AS_OF, RUN_TS)
+    expected = stored_rows(spark, f"{base}/full")
+    assert stored_rows(spark, f"{base}/merged") != expected
+
+    delivery = {name: raw[name] for name in labels}
+    report = {r.table_name for r in incremental.refresh_warehouse(spark, f"{base}/merged", delivery, "masters", AS_OF, RUN_TS).collect()}
+    assert not report & {"fact_billing", "fact_appointment_treatments", "int_appointments", "dim_patient", "dim_date"}
+    for name, rows in stored_rows(spark, f"{base}/merged").items():
+        assert rows == expected[name], name
+    again = incremental.refresh_warehouse(spark, f"{base}/merged", delivery, "masters", AS_OF, "2025-02-02 00:00:00")
+    assert again.collect() == []
+    assert stored_rows(spark, f"{base}/merged") == expected
