@@ -1,7 +1,7 @@
 """Loading a delivery of extracts into raw tables.
 
 Each extract found is stored unchanged as an all-text Parquet table, fully replacing the
-previous load, and its stored rows are counted from the written files.  A missing extract is
+previous load, and its rows are counted as they are written.  A missing extract is
 reported and skipped, leaving any earlier raw table of that name in place.
 """
 
@@ -10,7 +10,8 @@ from __future__ import annotations
 import warnings
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from carepulse.session import configure
@@ -40,7 +41,10 @@ def load_raw_extracts(spark: SparkSession, source: str, raw_dir: str, fmt: str =
     identical raw tables.
     """
     configure(spark)
-    found = {name: try_read_extract(spark, source, name, fmt) for name in EXTRACT_NAMES}
+    # Counting during a write leaves something on its session that later ML jobs cannot serialise, so
+    # the extracts are read and written in a session of their own.
+    own = configure(spark.newSession())
+    found = {name: try_read_extract(own, source, name, fmt) for name in EXTRACT_NAMES}
     for name, df in found.items():
         if df is None:
             warnings.warn(f"extract {name!r} not found under {source}; skipped", stacklevel=2)
@@ -49,10 +53,9 @@ def load_raw_extracts(spark: SparkSession, source: str, raw_dir: str, fmt: str =
         df = found[name]
         if df is None:
             return (name, None, False)
-        path = raw_table_path(raw_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        # Row counts come from the written Parquet footers: no second pass over the data.
-        return (name, spark.read.parquet(path).count(), True)
+        counted = Observation()
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(raw_table_path(raw_dir, name))
+        return (name, counted.get["rows"], True)
 
     # The extracts are independent, so they are written as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=CONCURRENT_LOADS) as pool:

@@ -10,6 +10,7 @@ import warnings
 from pathlib import Path
 
 import pytest
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from carepulse.operators import reports
@@ -35,6 +36,16 @@ def test_load_reports_rows_and_keeps_text(spark, small_dir, workdir):
     assert marker == 0
 
 
+def test_rows_are_counted_by_the_write_and_ml_jobs_still_run(spark, small_dir, workdir):
+    before = set(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    loading.load_raw_extracts(spark, small_dir, f"{workdir}/raw")
+    jobs_run = set(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before
+    # One job per extract for its write and at most one for its schema, none to count.
+    assert len(jobs_run) <= 2 * len(EXTRACT_NAMES)
+    data = spark.createDataFrame([("a",), ("b",), ("a",)], "label string")
+    assert StringIndexer(inputCol="label", outputCol="i").fit(data).labels == ["a", "b"]
+
+
 def test_load_twice_gives_identical_tables(spark, small_dir, workdir):
     loading.load_raw_extracts(spark, small_dir, f"{workdir}/raw")
     first = {n: sorted(map(tuple, df.collect()), key=repr) for n, df in loading.read_raw_tables(spark, f"{workdir}/raw").items()}
