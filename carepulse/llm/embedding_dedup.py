@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,47 +78,52 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.95, trees: int = TRE
 
     Two vectors are linked if their cosine is at least ``least``; n_links counts a vector's links,
     component_id is the smallest vec_id that it reaches, and kept marks that one vector of each
-    group.  Vectors that are NULL, zero, or hold NULL or non-finite components link with nothing;
-    vectors of another length than the most frequent link with their own copies only.  Other
-    columns are ignored; each row needs its own vec_id.
+    group.  Vectors that are NULL, zero, or hold NULL or non-finite components link with nothing, and
+    vectors link with those of their own length only, for which each length has its own forest.
+    Other columns are ignored; each row needs its own vec_id, and an empty table gives no rows.
     """
     vectors = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     sound = F.expr("embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x != 0)")
     classes = vectors.where(sound).groupBy("embedding").agg(F.min("vec_id").alias("class"), F.count(F.lit(1)).alias("copies"))
     classes = stored(classes, "different-vectors")
-    sizes = classes.groupBy(F.size("embedding").alias("dim")).count().orderBy(F.desc("count"), "dim").limit(1).collect()
-    dim, n = sizes[0] if sizes else (1, 0)
-    margin = math.sqrt(2 - 2 * least) / math.sqrt(dim)
-    alike = classes.where(F.size("embedding") == dim)
-    depth = max(0, math.ceil(math.log2(max(n, 1) / TASK_VECTORS)))
-    borders: list[dict[int, float]] = [{}] * trees
-    if depth:
+
+    def margin(dim: int) -> float:
+        return math.sqrt(2 - 2 * least) / math.sqrt(dim)
+
+    # Lengths with more vectors than one task splits; all others start at the root.
+    borders: dict[int, list[dict[int, float]]] = {}
+    for dim, n in classes.groupBy(F.size("embedding")).count().where(F.col("count") > TASK_VECTORS).collect():
+        alike = classes.where(F.size("embedding") == dim)
         sample = alike.where(F.pmod(F.xxhash64("class"), F.lit(1_000_000)) < 1_000_000 * SAMPLE / n).select("embedding").toArrow()["embedding"].combine_chunks()
         sample = unit(sample.flatten().to_numpy().reshape(-1, dim))
-        borders = [_fit(sample, tree, depth, margin) for tree in range(trees)]
+        borders[dim] = [_fit(sample, tree, math.ceil(math.log2(n / TASK_VECTORS)), margin(dim)) for tree in range(trees)]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                x = unit(batch["embedding"].flatten().to_numpy().reshape(-1, dim))
+            length = pc.list_value_length(batch["embedding"]).to_numpy()
+            for dim in np.unique(length).tolist():
+                alike = batch.take(pa.array(np.flatnonzero(length == dim)))
+                x = unit(alike["embedding"].flatten().to_numpy().reshape(-1, dim))
                 for tree in range(trees):
-                    for node, own in _leaves(x, np.arange(len(x)), tree, 1, margin, borders[tree]):
+                    for node, own in _leaves(x, np.arange(len(x)), tree, 1, margin(dim), borders[dim][tree] if dim in borders else {}):
+                        part = {"dim": np.full(len(own), dim, np.int32), "tree": np.full(len(own), tree, np.int32), "node": np.full(len(own), node)}
                         rows = pa.array(own)
-                        yield pa.record_batch({"tree": np.full(len(own), tree, np.int32), "node": np.full(len(own), node), "class": batch["class"].take(rows), "embedding": batch["embedding"].take(rows)})
+                        yield pa.record_batch(part | {"class": alike["class"].take(rows), "embedding": alike["embedding"].take(rows)})
 
     def compare(leaf: pa.Table) -> pa.Table:
+        dim = leaf["dim"][0].as_py()
         x = unit(leaf["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, dim))
         ids, tree, node = leaf["class"].to_numpy(), leaf["tree"][0].as_py(), leaf["node"][0].as_py()
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for _, own in _leaves(x, np.arange(len(x)), tree, node, margin):
+        for _, own in _leaves(x, np.arange(len(x)), tree, node, margin(dim)):
             for i, j in _close(x[own], least):
                 a.append(np.minimum(ids[own[i]], ids[own[j]]))
                 b.append(np.maximum(ids[own[i]], ids[own[j]]))
         pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)]), axis=1)
         return pa.table({"a": pairs[0], "b": pairs[1]})
 
-    dealt = alike.select("class", "embedding").mapInArrow(deal, "tree int, node long, class long, embedding array<double>")
-    links = stored(dealt.groupBy("tree", "node").applyInArrow(compare, "a long, b long").distinct(), "vector-links")
+    dealt = classes.select("class", "embedding").mapInArrow(deal, "dim int, tree int, node long, class long, embedding array<double>")
+    links = stored(dealt.groupBy("dim", "tree", "node").applyInArrow(compare, "a long, b long").distinct(), "vector-links")
     both = links.unionByName(links.selectExpr("b a", "a b"))
     copies = classes.select(F.col("class").alias("b"), "copies")
     others = both.join(copies, "b").groupBy("a").agg(F.sum("copies").alias("others")).withColumnRenamed("a", "class")

@@ -21,8 +21,6 @@ SPACE = r"[ \x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_HOST_FAILURES = 0.5
-# Words of a text that can be told apart by position.
-POSITION_BITS = 24
 
 
 def measure(documents: DataFrame, *more: Column) -> DataFrame:
@@ -44,14 +42,11 @@ def measure(documents: DataFrame, *more: Column) -> DataFrame:
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         F.expr("transform(if(size(words) < 3, array(), sequence(0, size(words) - 3)), i -> xxhash64(words[i], words[i + 1], words[i + 2]))").alias("phrases"),
     )
-    # Phrases sorted by hash, with their positions in the low bits, have equal ones side by side.
-    low = (1 << POSITION_BITS) - 1
-    measured = measured.withColumn("sorted", F.expr(f"sort_array(transform(phrases, (h, i) -> (h & {~low}L) | i))"))
-    same = f"phrases[int(sorted[{{0}}] & {low})] = phrases[int(sorted[{{1}}] & {low})]"
-    measured = measured.withColumn(
-        "repeated", F.expr(f"filter(transform(sorted, (x, i) -> if((i > 0 and {same.format('i', 'i - 1')}) or (i < size(sorted) - 1 and {same.format('i', 'i + 1')}), x & {low}L, -1L)), x -> x >= 0)")
-    )
-    covered = "aggregate(sort_array(repeated), named_struct('n', 0L, 'next', 0L), (s, i) -> named_struct('n', s.n + i + 3 - greatest(i, s.next), 'next', i + 3), s -> s.n)"
+    # Sorted by hash and position, equal phrases stand side by side.
+    measured = measured.withColumn("sorted", F.expr("sort_array(transform(phrases, (h, i) -> struct(h as h, i as i)))"))
+    same = "(i > 0 and sorted[i - 1].h = x.h) or (i < size(sorted) - 1 and sorted[i + 1].h = x.h)"
+    measured = measured.withColumn("repeated", F.expr(f"filter(transform(sorted, (x, i) -> if({same}, x.i, -1)), x -> x >= 0)"))
+    covered = "aggregate(sort_array(repeated), named_struct('n', 0L, 'next', 0L), (s, i) -> named_struct('n', s.n + i + 3 - greatest(i, s.next), 'next', i + 3L), s -> s.n)"
     return measured.withColumn("n_repeat_words", F.expr(covered)).drop("phrases", "sorted", "repeated").select("given.*", *(c for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")))
 
 

@@ -37,16 +37,18 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @lru_cache(maxsize=2)
 def byte_bpe(definition: bytes) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer from a tokenizers JSON file; special tokens are ordinary text."""
+    """A byte-level BPE tokenizer from a tokenizers JSON file, with its added tokens."""
     loaded = json.loads(definition)
     if loaded["pre_tokenizer"] != {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True} or loaded["normalizer"]:
         raise ValueError("only byte-level tokenizers without normaliser are supported")
     # The format writes printable bytes as themselves and the others as characters from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte = {chr(x): x for x in printable} | {chr(256 + i): x for i, x in enumerate(sorted(set(range(256)) - set(printable)))}
-    special = {x["content"] for x in loaded["added_tokens"]}
+    special = {x["content"]: x["id"] for x in loaded["added_tokens"]}
+    if any(x[rule] for x in loaded["added_tokens"] for rule in ("lstrip", "rstrip", "single_word")):
+        raise ValueError("only added tokens without white space rules are supported")
     ranks = {bytes(byte[c] for c in token): i for token, i in loaded["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def pack(lengths: np.ndarray, size: int = SEQUENCE, balanced: int = BALANCED_LENGTH) -> list[tuple[int, int, int, int, int]]:
@@ -86,7 +88,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = SEQUENCE, c
     """One row per piece: doc_id, start, length, doc_tokens, sequence_id, offset and its ids.
 
     ``tokenizer`` is the path of a tokenizers JSON file, read where this is called.  Every
-    document ends with id 1, so a NULL or empty text is a piece of one token.  Only doc_id and text are used; repeated rows are packed like any others,
+    document ends with id 1, so a NULL or empty text is a piece of one token.  Strings of added tokens,
+    such as an end-of-text mark, get their own ids, as in that library.  Only doc_id and text are used; repeated rows are packed like any others,
     and an empty table gives no rows.  ``content`` may make another column from the ids.
     """
     with open(tokenizer, "rb") as file:
@@ -111,7 +114,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = SEQUENCE, c
             for part in chunks(batch):
                 for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
                     docs.append(doc)
-                    ids.append(np.append(encode(text or "", disallowed_special=()), np.uint32(END_OF_DOCUMENT)))
+                    ids.append(np.append(encode(text or "", allowed_special="all"), np.uint32(END_OF_DOCUMENT)))
                     waiting += len(ids[-1])
                     if waiting >= GROUP_TOKENS:
                         yield packed()

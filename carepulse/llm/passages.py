@@ -4,7 +4,7 @@ Every text is thinned to seeds: of the hashes of its runs of ``SEED_WORDS`` word
 the smallest of some ``WINDOW`` neighbours.  Each seed is matched with its first occurrence in the
 corpus only, so a passage in very many documents gives one match for each of them.  The lines of a
 passage may each occur first in another document; therefore longer runs of words that begin at a
-seed are matched in the same way, and lead to a document that has more of the passage.  A document's
+shared seed are matched in the same way, and lead to a document that has more of the passage.  A document's
 matches with one other document are chained: matches in the same order in both texts support each
 other, less a cost for the gap between them, and a Fenwick tree over the other text's positions
 finds the best predecessor.  Chains are then aligned word by word, which finds where passages
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepulse.llm.bitmap import Bitmap
 from carepulse.llm.text import LOWER, binaries, chunks, flat, hashes, mixed, words
 from carepulse.operators.joins import bounded_broadcast
 from carepulse.sources.tables import stored
@@ -37,12 +38,16 @@ MARGIN = SEED_WORDS + WINDOW
 # Documents whose passages are broadcast rather than shuffled with the texts.
 MAX_BROADCAST = 100_000
 
+# Bytes of text worked on at a time; a longer text is taken whole.
+PART_BYTES = 1_500_000
+
 PASSAGE = "doc_id long, first_word int, n_words int, other_doc_id long, other_first_word int, equal double"
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seeds(batches: Iterator[pa.RecordBatch], shared: Bitmap | None = None) -> Iterator[pa.RecordBatch]:
+    """All seeds, or the longer runs that begin at those of ``shared``."""
     for batch in batches:
-        for part in chunks(batch):
+        for part in chunks(batch, size=PART_BYTES):
             data, offsets = flat(part["text"])
             w = words(LOWER[data], offsets)
             h = hashes(w).view(np.uint64)
@@ -61,7 +66,9 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             padded = np.concatenate([np.full(WINDOW - 1, 2**63 - 1), seed, np.full(WINDOW - 1, 2**63 - 1)])
             least = np.lib.stride_tricks.sliding_window_view(padded, WINDOW).min(1)
             chosen = np.flatnonzero(whole & (np.lib.stride_tricks.sliding_window_view(least, WINDOW).max(1) == seed))
-            for doubled in range(DOUBLINGS + 1):
+            if shared:
+                chosen = chosen[shared.holds(_numbered(run[chosen], w.doc[chosen], chosen) & ~3)]
+            for doubled in range(DOUBLINGS + 1 if shared else 1):
                 length = SEED_WORDS << doubled
                 if doubled:
                     half = run.view(np.uint64)
@@ -71,6 +78,8 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     chosen = chosen[w.doc[chosen] == w.doc[chosen + length - 1]]
                 if not len(chosen):
                     break
+                if shared and not doubled:
+                    continue
                 doc = w.doc[chosen]
                 keys = _numbered(run[chosen], doc, chosen) & ~3 | doubled
                 yield pa.record_batch({"seed": keys, "doc_id": part["doc_id"].take(pa.array(doc)), "at": (chosen - first[doc]).astype(np.int32)})
@@ -89,6 +98,13 @@ def _numbered(keys: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _with_first(seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Shared seeds with their first occurrence, and all matches with it."""
+    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
+    first = stored(first.where("first.doc_id != last").select("seed", F.col("first.doc_id").alias("other_doc_id"), F.col("first.at").alias("other_at")), "first-seeds")
+    return first, seeds.join(first, "seed").where("doc_id != other_doc_id").selectExpr("doc_id", "other_doc_id", "at", "other_at", f"shiftleft({SEED_WORDS}, cast(seed & 3 as int)) n_words")
+
+
 def best_chains(at: list[int], other: list[int], length: list[int] | None = None) -> list[list[int]]:
     """Disjoint chains of matches, best first, as indices; matches are sorted by ``at``.
 
@@ -175,7 +191,7 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text as the 16-bit hashes of its words, which are a fraction of its size to shuffle."""
     for batch in batches:
-        for part in chunks(batch):
+        for part in chunks(batch, size=PART_BYTES):
             data, offsets = flat(part["text"])
             w = words(LOWER[data], offsets)
             h = hashes(w).astype(np.int16)
@@ -304,10 +320,11 @@ def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_equal:
     id have none; rows that repeat an id count as the same document.  Other columns are ignored.
     """
     docs = documents.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id is not null and text is not null")
-    seeds = stored(docs.mapInArrow(_seeds, "seed long, doc_id long, at int"), "seeds")
-    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-    first = stored(first.where("first.doc_id != last").select("seed", F.col("first.doc_id").alias("other_doc_id"), F.col("first.at").alias("other_at")), "first-seeds")
-    matches = seeds.join(first, "seed").where("doc_id != other_doc_id").selectExpr("doc_id", "other_doc_id", "at", "other_at", f"shiftleft({SEED_WORDS}, cast(seed & 3 as int)) n_words")
+    seed = "seed long, doc_id long, at int"
+    first, matches = _with_first(stored(docs.mapInArrow(_seeds, seed), "seeds"))
+    shared = docs.sparkSession.sparkContext.broadcast(Bitmap(first.select("seed"), first.count()))
+    longer = docs.mapInArrow(lambda batches: _seeds(batches, shared.value), seed)
+    matches = matches.unionByName(_with_first(stored(longer, "longer-seeds"))[1])
     matches = matches.repartition("doc_id").sortWithinPartitions("doc_id", "other_doc_id", "at", "other_at", "n_words")
     chains = "doc_id long, other_doc_id long, start int, end int, other_start int, other_end int, turns array<int>, shifts array<int>"
     chains = stored(matches.mapInArrow(_chain, chains).where(F.expr(f"end - start + {2 * MARGIN} >= {min_words}")), "chains")
@@ -328,7 +345,8 @@ def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_equal:
 def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """``documents``, with all columns and rows, less the words of their passages.
 
-    White space around what stays is kept as it is.
+    White space around what stays is kept as it is.  Documents that share an id but not their text
+    are left whole.
     """
     names = documents.columns
 
@@ -336,7 +354,7 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = batch["text"].to_pylist()
             for i, spans in enumerate(batch["_spans"].to_pylist()):
-                if spans:
+                if spans and texts[i] is not None:
                     data, offsets = flat(batch["text"].slice(i, 1))
                     w = words(data, offsets)
                     keep = np.ones(len(data), bool)
@@ -346,6 +364,8 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
             text = pa.array(texts, pa.string())
             yield pa.record_batch([text if name == "text" else batch[name] for name in names], names)
 
+    ids = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("text")).groupBy("doc_id").agg(F.min("text").alias("a"), F.max("text").alias("b"))
+    passages = passages.join(ids.where("a != b"), "doc_id", "left_anti")
     spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "n_words")).alias("_spans"))
     spans = bounded_broadcast(stored(spans, "passages-by-document"), MAX_BROADCAST)
     return documents.join(spans, "doc_id", "left").mapInArrow(cut, documents.schema)

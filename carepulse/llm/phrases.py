@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepulse.llm.bitmap import Bitmap
 from carepulse.llm.text import LOWER, Words, binaries, chunks, flat, gathered, hashes, mixed, words
 from carepulse.sources.tables import stored
 
@@ -40,9 +41,6 @@ HEAVY = GROUP_PLACES // 8
 PENDING = 1_000_000
 # Bytes of text worked on at a time: for beginnings, which are gathered anyway, and for leaves.
 PART_BYTES, LEAF_BYTES = 1_000_000, 3_000_000
-# Bits of the bitmap for each frequent beginning, and its most bits: 32 MB.
-BITS_EACH, MOST_BITS = 32, 2**28
-BLOCK = 32768  # bits that Spark's bitmap functions keep together
 
 PIECE_END = np.zeros(256, bool)
 PIECE_END[[*b".,;:!?", *range(10, 14)]] = True
@@ -109,25 +107,16 @@ class Partitioning:
     def __init__(self, frequent: DataFrame):
         rows, places = frequent.agg(F.count("*"), F.sum("n")).first()
         self.groups = -(-(places or 1) // GROUP_PLACES)
-        self.bits = min(MOST_BITS, max(BLOCK, 2 ** int(rows * BITS_EACH).bit_length()))
-        slot = F.expr(f"pmod(beginning, {self.bits})")
-        blocks = frequent.select((slot / BLOCK).cast("long").alias("block"), (slot % BLOCK).alias("at"))
-        self.bitmap = np.zeros(self.bits // 8, np.uint8)
-        for block, bits in blocks.groupBy("block").agg(F.bitmap_construct_agg("at")).toLocalIterator():
-            self.bitmap[block * BLOCK // 8 : (block + 1) * BLOCK // 8] = np.frombuffer(bits, np.uint8)
+        self.frequent = Bitmap(frequent.select("beginning"), rows)
         # There are at most places / HEAVY of these, one for many thousand words of text.
         self.heavy = np.sort(np.array([r[0] for r in frequent.where(F.col("n") > HEAVY).select("beginning").collect()], np.int64))
 
-    def frequent(self, beginning: np.ndarray) -> np.ndarray:
-        slot = beginning & (self.bits - 1)
-        return (self.bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
-
     def leaves(self, part: pa.RecordBatch) -> pa.RecordBatch:
         """The different leaves of a batch: group, language, phrase, number, and the depth from which
         all leaves below a phrase are in this group."""
         p = Places(part)
-        pair = self.frequent(p.begin[2]) & (p.follow > 0)
-        depth = self.frequent(p.begin[1]).astype(np.int64)
+        pair = self.frequent.holds(p.begin[2]) & (p.follow > 0)
+        depth = self.frequent.holds(p.begin[1]).astype(np.int64)
         for i in range(1, LONGEST):
             further = np.zeros(len(pair), bool)
             further[: len(pair) - i + 1] = pair[i - 1 :]

@@ -25,6 +25,8 @@ from carepulse.sources.tables import stored
 
 # A filter of ten bits a key with seven hashes passes about one other key in a hundred.
 BITS_PER_KEY, HASHES = 10, 7
+# Share of unlisted keys that pass a filter, at most; and filters after which keys can not be told apart.
+PASS_BY_MISTAKE, MOST_FILTERS = 0.01, 50
 # Listed keys of one cascade, and cascades that a pass broadcasts at most: about 80 MB of filters.
 KEYS_PER_CASCADE, CASCADES_PER_PASS = 8_000_000, 8
 
@@ -60,9 +62,12 @@ def fitting_rule(rules: list[Rule], own_host: Column, own_path: Column, part: st
     return found
 
 
-def _filter(keys: DataFrame, n: int) -> np.ndarray:
-    """Bits of a Bloom filter over the two hashes of each key."""
-    size = max(64, n * BITS_PER_KEY)
+def _filter(keys: DataFrame, n: int, place: int) -> np.ndarray:
+    """Bits of a Bloom filter over the two hashes of each key.
+
+    Its size depends on its place in the cascade, so that keys which share their bits in one filter
+    do not in the next."""
+    size = max(64, n * BITS_PER_KEY) + place
     bit = F.explode(F.array(*[F.expr(f"pmod(a + {i} * b, {size}L)") for i in range(HASHES)])).alias("bit")
     words = keys.select(bit).groupBy(F.expr("bit div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits")).toArrow()
     out = np.zeros(-(-size // 64), np.int64)
@@ -95,8 +100,8 @@ def _passed(cascades: dict[int, list[np.ndarray]]):
 
 
 def _hashed(key: Column, cascades: int) -> list[Column]:
-    """Cascade and two hashes, small enough for sums of their products to stay within 64 bits."""
-    return [F.pmod(F.xxhash64(key, F.lit(2)), F.lit(cascades)).cast("int").alias("cascade"), *(F.xxhash64(key, F.lit(i)).bitwiseAND((1 << 59) - 1).alias(name) for i, name in enumerate("ab"))]
+    """Cascade and two hashes that do not depend on each other, small enough for sums of their products to stay within 64 bits."""
+    return [F.pmod(F.xxhash64(F.lit(2), key), F.lit(cascades)).cast("int").alias("cascade"), *(F.xxhash64(F.lit(i), key).bitwiseAND((1 << 59) - 1).alias(name) for i, name in enumerate("ab"))]
 
 
 def build_cascade(keys: DataFrame, number: int) -> list[np.ndarray]:
@@ -104,7 +109,9 @@ def build_cascade(keys: DataFrame, number: int) -> list[np.ndarray]:
     filters: list[np.ndarray] = []
     holds, left = True, keys
     while size := left.where(F.col("listed") == holds).count():
-        filters.append(_filter(left.where(F.col("listed") == holds), size))
+        if len(filters) == MOST_FILTERS:
+            raise ValueError("different keys have the same hashes")
+        filters.append(_filter(left.where(F.col("listed") == holds), size, len(filters)))
         # The keys that the filter holds go on with those that pass by mistake, for the next to tell apart.
         left = stored(left.where(_passed({number: filters[-1:]})("cascade", "a", "b") == 1), "filter-mistakes")
         holds = not holds
@@ -120,7 +127,9 @@ def with_membership(table: DataFrame, key: str, keys: DataFrame, name: str = "li
     """
     different = keys.where("key is not null").groupBy("key").agg(F.coalesce(F.max("listed"), F.lit(False)).alias("listed"))
     different = stored(different, "filter-keys")
-    count = max(1, math.ceil(different.where("listed").count() / keys_per_cascade))
+    # The first filter holds the listed keys, the second those of the others that pass the first.
+    listed, others = different.agg(F.count_if("listed"), F.count_if(~F.col("listed"))).collect()[0]
+    count = max(1, math.ceil(max(listed, others * PASS_BY_MISTAKE) / keys_per_cascade))
     hashed = different.select("listed", *_hashed(F.col("key"), count))
     own, a, b = _hashed(F.col(key), count)
     passes = []

@@ -208,3 +208,28 @@ def test_pipeline_stages_keep_columns_and_empty_tables(spark):
             rows = corpus_pipeline.stored(stage(spark, rows, ""), "stage")
             assert rows.columns == docs.columns or stage is corpus_pipeline.STAGES[-1][1]
         assert rows.count() > 0 or docs.isEmpty()
+
+
+def test_urls_whose_first_hash_is_equal_are_told_apart(spark):
+    """A listed and an unlisted key made up so that their 64-bit hashes agree with one seed."""
+    keys = spark.createDataFrame([("example.org/page/43474", True), ("nK0c_aJo", False)], "key string, listed boolean")
+    found = url_filter.with_membership(keys.select("key"), "key", keys).collect()
+    assert {r.key: r.listed for r in found} == {"example.org/page/43474": True, "nK0c_aJo": False}
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(0, [1.0, 2.0]), (1, [2.0, 4.0]), (2, [1.0, 0.0, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [0.1, 9.0, 0.0]), (5, [3.0]), (6, [5.0]), (7, [-1.0]), (8, []), (9, None)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicates(frame).collect()}
+    assert found == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (1, 5), 6: (1, 5), 7: (0, 7), 8: (0, 8), 9: (0, 9)}
+    assert embedding_dedup.near_duplicates(frame.limit(0)).collect() == []
+
+
+def test_documents_that_share_an_id_but_no_text_stay_whole(spark):
+    rng = random.Random(8)
+    passage = prose(rng, 80)
+    rows = [(0, " ".join(passage), "x"), (1, " ".join(prose(rng, 200) + passage), "x"), (1, "short", "x"), (2, " ".join(prose(rng, 9) + passage), "x"), (2, None, "x")]
+    docs = documents(spark, rows)
+    found = passages.without_passages(docs, passages.shared_passages(docs)).collect()
+    assert sorted((r.doc_id, r.text) for r in found if r.doc_id == 1) == sorted((i, x) for i, x, _ in rows if i == 1)
+    assert len(next(r.text for r in found if r.doc_id == 2 and r.text).split()) == 9

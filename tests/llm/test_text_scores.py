@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from carepulse.llm import host_quality, language_model, packing, pieces, simhash
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -152,6 +152,15 @@ def test_quality_measures_match_plain_counts(spark):
         assert got.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
+def test_phrases_with_almost_equal_hashes_are_still_counted(spark):
+    """Words made up so that another phrase's hash lies between those of two equal phrases."""
+    rows = [(i, " ".join(f"w{j % 97}" if j % 5 else f"v{j * i % 53}" for j in range(4000)), "x") for i in range(30)]
+    for r in host_quality.judge_documents(documents(spark, rows)).collect():
+        words = rows[r.doc_id][1].split()
+        windows = Counter(tuple(words[i : i + 3]) for i in range(len(words) - 2))
+        assert r.n_repeat_words == len({i + k for i in range(len(words) - 2) if windows[tuple(words[i : i + 3])] > 1 for k in range(3)})
+
+
 def test_a_bad_host_loses_its_documents_and_small_hosts_are_not_judged_by_chance(spark):
     good = " ".join(f"w{i}" for i in range(60))
     rows = [(i, "bad" if i % 10 else good, "spam") for i in range(100)] + [(i, good, "fine") for i in range(100, 200)]
@@ -163,8 +172,8 @@ def test_a_bad_host_loses_its_documents_and_small_hosts_are_not_judged_by_chance
 def test_pieces_of_documents_are_whole_and_fill_sequences(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = tokenizers.Tokenizer.from_file(path)
-    library.encode_special_tokens = True
-    docs = documents(spark)
+    rows = [(i, x, "x") for i, x in enumerate([*texts(), "a <|endoftext|> b", "<|endoftext|><|endoftext|>  ", "  <|endoftext", "a <|endoftext|>"])]
+    docs = documents(spark, rows)
     own, sequences = defaultdict(dict), defaultdict(list)
     for r in packing.pack_documents(docs, path, size=256).collect():
         own[r.doc_id][r.start] = r.ids
