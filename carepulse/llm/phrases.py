@@ -14,6 +14,7 @@ hash that two pairs share only makes a tree deeper than needed, never a count wr
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,9 @@ GROUP_PLACES = 500_000
 HEAVY = GROUP_PLACES // 8
 # Counts that a task gathers before it hands them on.
 PENDING = 1_000_000
-# Bytes of text worked on at a time: for beginnings, which are gathered anyway, and for leaves.
-PART_BYTES, LEAF_BYTES = 1_000_000, 3_000_000
+PENDING_LEAVES = 1_000_000
+# Bytes of text worked on at a time.
+PART_BYTES = 1_000_000
 
 PIECE_END = np.zeros(256, bool)
 PIECE_END[[*b".,;:!?", *range(10, 14)]] = True
@@ -142,6 +144,19 @@ class Partitioning:
         })
 
 
+def added_up(leaves: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same leaves with their numbers summed over several batches."""
+    pending: list[pa.RecordBatch] = []
+    for batch in chain(leaves, [None]):
+        if batch is not None:
+            pending.append(batch)
+        if pending and (batch is None or sum(x.num_rows for x in pending) > PENDING_LEAVES):
+            table = pa.Table.from_batches(pending)
+            summed = table.group_by([c for c in table.column_names if c != "n"], use_threads=False).aggregate([("n", "sum")])
+            yield from summed.rename_columns([c.removesuffix("_sum") for c in summed.column_names]).select(table.column_names).to_batches()
+            pending = []
+
+
 def build_trees(leaves: pa.Table, min_count: int) -> pa.Table:
     """Totals of the leaves below every phrase of one group of trees, its language's root included.
 
@@ -181,9 +196,8 @@ def phrase_counts(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFrame
     partitioning = documents.sparkSession.sparkContext.broadcast(Partitioning(frequent))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch, size=LEAF_BYTES):
-                yield partitioning.value.leaves(part)
+        parts = (part for batch in batches for part in chunks(batch, size=PART_BYTES))
+        yield from added_up(map(partitioning.value.leaves, parts))
 
     leaves = documents.mapInArrow(deal, "part long, lang string, phrase string, n long, whole_from long")
     nodes = leaves.groupBy("part").applyInArrow(lambda group: build_trees(group, min_count), "lang string, phrase string, n long")
