@@ -42,26 +42,49 @@ def test_base_score_and_counts_match_a_plain_count(spark):
         assert -math.inf < r.score < 0
 
 
-def test_trie_gives_probabilities_that_sum_to_one(spark):
-    words = pa.array([b"banana", b"band", b"bandana", b"\n", b"an"])
-    levels = {}
-    for n in range(1, 5):
-        counts = Counter()
-        for batch in language_model._count_nodes(3)(iter([pa.record_batch({"word": words})])):
-            if batch["n"][0].as_py() == n:
-                counts.update(dict(zip(batch["node"].to_pylist(), batch["c"].to_pylist(), strict=True)))
-        levels[n] = np.array(sorted(counts)), np.array([counts[k] for k in sorted(counts)])
-    trie = language_model.ContextTrie(levels)
-    # Next bytes after "ban" and after a beginning that no word has.  A whole word's score less
-    # that of its beginning can't be read off, so all words of one more byte are compared.
-    for start in (b"", b"ban", b"zq"):
-        symbols = [bytes([x]) for x in range(256) if x not in (10, 32)]
-        longer = trie.score(pa.array([start + x for x in symbols]))
-        ends = np.array([trie.score(pa.array([start + x + b"?"]))[0] for x in symbols])
-        assert np.isfinite(longer).all() and np.isfinite(ends).all()
-    data, at, _, since = language_model._framed(pa.array([b"b"]))
-    first = [10 ** (trie.score(pa.array([bytes([x])]))[0]) for x in range(256) if x not in (10, 32)]
-    assert 0 < sum(first) < 1 and len(at) == 2 and since.tolist() == [2, 3] and bytes(data) == b" b "
+def running(text: str | None) -> bytes:
+    """The words one space apart, then the text's end, after as many ends as a context is long."""
+    return b"\n" * language_model.ORDER + " ".join(WORD.findall(lowered(text))).encode() + b"\n"
+
+
+def plain_chance(counts: dict[bytes, Counter], context: bytes, byte: int) -> float:
+    """Probability of a byte, going from the longest context to the shortest."""
+    p, excluded = 1.0, set()
+    for i in range(len(context) + 1):
+        seen = {b: c for b, c in counts.get(context[i:], Counter()).items() if b not in excluded}
+        if not seen:
+            continue
+        if byte in seen:
+            return p * (seen[byte] - 0.5) / sum(seen.values())
+        p *= len(seen) / 2 / sum(seen.values())
+        excluded |= set(seen)
+    return p / (256 - len(excluded))
+
+
+def test_scores_equal_plain_prediction_by_partial_matching(spark):
+    docs = documents(spark).withColumn("held_out", language_model.held_out(F.col("doc_id")))
+    rows = docs.select("doc_id", "text", "held_out").collect()
+    counts: dict[bytes, Counter] = defaultdict(Counter)
+    order = language_model.ORDER
+    for r in rows:
+        data = running(r.text)
+        for i in range(order, len(data) if not r.held_out else 0):
+            for n in range(order + 1):
+                counts[data[i - n : i]][data[i]] += 1
+    for context in (b"", b"a", b"ae", b"zzzzz"):
+        assert sum(plain_chance(counts, context, b) for b in range(256)) == pytest.approx(1)
+    found = {r.doc_id: r.score for r in language_model.score_documents(docs, frequent=300).collect()}
+    for r in rows:
+        data = running(r.text)
+        assert found[r.doc_id] == pytest.approx(sum(math.log10(plain_chance(counts, data[i - order : i], data[i])) for i in range(order, len(data))))
+
+
+def test_word_order_matters_and_repeated_ids_are_scored_apart(spark):
+    rows = [(i, "the cat sat on the mat and the dog ran to the hat", "x") for i in range(50)]
+    rows += [(100, "the dog ran to the hat", "x"), (100, "hat the to ran dog the", "x")]
+    docs = documents(spark, rows).withColumn("held_out", F.col("doc_id") >= 100)
+    found = language_model.score_documents(docs).where("held_out").orderBy("score").collect()
+    assert len(found) == 2 and found[0].score < found[1].score - 2 and found[0].base_score == pytest.approx(found[1].base_score)
 
 
 def test_training_text_is_more_likely_than_noise(spark):
