@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.llm.bitmap import Bitmap
-from carepulse.llm.text import LOWER, Words, binaries, chunks, flat, gathered, hashes, mixed, words
+from carepulse.llm.text import LOWER, Words, binaries, chunks, combined, flat, gathered, hashes, mixed, words
 from carepulse.sources.tables import stored
 
 LONGEST = 4
@@ -38,11 +38,12 @@ NO_LANGUAGE = "und"
 # dealt by its longer ones.
 GROUP_PLACES = 500_000
 HEAVY = GROUP_PLACES // 8
-# Counts that a task gathers before it hands them on.
-PENDING = 1_000_000
-PENDING_LEAVES = 1_000_000
+# Counts that a task gathers before it hands them on, in batches small enough for Spark's side.
+PENDING = 500_000
+PENDING_LEAVES = 400_000
+BATCH = 50_000
 # Bytes of text worked on at a time.
-PART_BYTES = 1_000_000
+PART_BYTES = 500_000
 
 PIECE_END = np.zeros(256, bool)
 PIECE_END[[*b".,;:!?", *range(10, 14)]] = True
@@ -78,18 +79,14 @@ class Places:
             self.begin.append(_extended(self.begin[-1], following))
 
 
-def _combined(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    key, count = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(key)
-    key = key[order]
-    start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-    return key[start], np.add.reduceat(count[order], start)
-
-
 def count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(hash, count) of phrases of one and two words."""
     keys: list[np.ndarray] = []
     counts: list[np.ndarray] = []
+
+    def handed_on() -> Iterator[pa.RecordBatch]:
+        yield from pa.table(dict(zip(("beginning", "n"), combined(keys, counts), strict=True))).to_batches(BATCH)
+
     for batch in batches:
         for part in chunks(batch, size=PART_BYTES):
             p = Places(part)
@@ -97,10 +94,10 @@ def count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             keys.append(key)
             counts.append(count)
             if sum(map(len, keys)) > PENDING:
-                yield pa.record_batch(dict(zip(("beginning", "n"), _combined(keys, counts), strict=True)))
+                yield from handed_on()
                 keys, counts = [], []
-    if sum(map(len, keys)):
-        yield pa.record_batch(dict(zip(("beginning", "n"), _combined(keys, counts), strict=True)))
+    if keys:
+        yield from handed_on()
 
 
 class Partitioning:
@@ -153,7 +150,7 @@ def added_up(leaves: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if pending and (batch is None or sum(x.num_rows for x in pending) > PENDING_LEAVES):
             table = pa.Table.from_batches(pending)
             summed = table.group_by([c for c in table.column_names if c != "n"], use_threads=False).aggregate([("n", "sum")])
-            yield from summed.rename_columns([c.removesuffix("_sum") for c in summed.column_names]).select(table.column_names).to_batches()
+            yield from summed.rename_columns([c.removesuffix("_sum") for c in summed.column_names]).select(table.column_names).to_batches(BATCH)
             pending = []
 
 
