@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -141,6 +142,35 @@ def test_strict_formats_match_plain_patterns_and_are_redacted(spark):
     assert clean[0] == "mail <EMAIL>, or d@e now" and clean[8] is None and clean[5] == PERSONAL[5]
 
 
+def test_trees_find_data_outside_the_strict_formats_and_leave_other_numbers(spark):
+    # Invented numbers, in sentences made up for the test.
+    rng = random.Random(5)
+
+    def number(n: int) -> str:
+        return str(rng.randrange(10 ** (n - 1), 10**n))
+
+    rows, loose = [], {}
+    for i in range(400):
+        phone, ip = f"({number(3)}) {number(3)}-{number(4)}", [str(rng.randrange(10, 250)) for _ in range(4)]
+        rows.append((i, f"reach us on +1 {phone} or at {'.'.join(ip)} on 2023-10-{i % 19 + 10} {i % 9 + 10}:15, order {number(11)}", "x"))
+        if i % 10 == 0:
+            text = f"reach us on {phone} or at {'[.]'.join(ip)} on 2023-11-{i % 19 + 10} 17:30, order {number(11)}"
+            loose[1000 + i] = [phone, "[.]".join(ip)]
+            rows.append((1000 + i, text, "x"))
+    found = personal_data.find_personal_data(documents(spark, rows)).collect()
+    for r in found:
+        more = [r.text[x.start : x.end] for x in r.spans if x not in r.base_spans]
+        assert more == loose.get(r.doc_id, [])
+        assert len(r.base_spans) == (0 if r.doc_id in loose else 2)
+
+
+def test_long_tokens_of_digits_take_linear_time(spark):
+    docs = documents(spark, [(1, "7" * 200_000 + "@x", "x"), (1, "7" * 200_000 + "@x", "x")])
+    started = time.monotonic()
+    assert [r.spans for r in personal_data.find_personal_data(docs).collect()] == [[], []]
+    assert time.monotonic() - started < 60
+
+
 def test_network_gradient_equals_differences():
     rng = np.random.default_rng(0)
     network = toxicity.Network(state=3)
