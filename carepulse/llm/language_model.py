@@ -36,7 +36,7 @@ GROUP = 500_000
 # Words and stretches that are broadcast; all others are joined.
 FREQUENT = 1_000_000
 # Counts that a task gathers before it hands them on, and bytes of text worked on at a time.
-PENDING, PART_BYTES = 2_000_000, 2_000_000
+PENDING, PART_BYTES = 1_500_000, 1_000_000
 
 # Stand for white space and for the end of a text; neither occurs within words.
 WORD_END, TEXT_END = 32, 10
@@ -233,7 +233,8 @@ def score_documents(documents: DataFrame, order: int = ORDER, frequent: int = FR
     context = documents.sparkSession.sparkContext
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "held_out")
     counts = docs.select("text", "held_out").mapInArrow(_count(order), "key long, c long")
-    counts = stored(counts.groupBy("key").agg(F.sum("c").alias("c")), "text-counts")
+    # Counts are summed in Python before the shuffle; another sum there would only take memory.
+    counts = stored(counts.repartition("key").groupBy("key").agg(F.sum("c").alias("c")), "text-counts")
     total, distinct = counts.where("key < 0 and c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).collect()[0]
     stretches = counts.where("key >= 0")
     short = stretches.where("c > 0").groupBy(F.col("key").bitwiseAND((1 << 8 * (SHORT + 1)) - 1).alias("key")).agg(F.sum("c").alias("c")).toArrow()

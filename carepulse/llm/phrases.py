@@ -189,7 +189,8 @@ def phrase_counts(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFrame
     the empty phrase stands for the number of words of a language."""
     documents = documents.selectExpr("cast(lang as string) lang", "text")
     beginnings = documents.mapInArrow(count_beginnings, "beginning long, n long")
-    frequent = stored(beginnings.groupBy("beginning").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "beginnings")
+    # Counts are summed in Python before the shuffle; another sum there would only take memory.
+    frequent = stored(beginnings.repartition("beginning").groupBy("beginning").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "beginnings")
     partitioning = documents.sparkSession.sparkContext.broadcast(Partitioning(frequent))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
