@@ -37,6 +37,32 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert [(found[i].n_links, found[i].component_id) for i in (1006, 1007)] == [(1, 1006), (1, 1006)]
 
 
+def test_dense_groups_have_all_their_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 70)
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(900, 16))
+    # Two close groups of near copies with others around them, and one far away; some rows are equal.
+    x[1] = x[0] + 0.25 * x[1]
+    for start, centre, spread in ((100, 0, 0.05), (400, 1, 0.07), (600, 2, 0.12)):
+        x[start : start + 200] = x[centre] + rng.normal(0, spread, (200, 16))
+    x[850:870] = x[150]
+    rows = [(i, [float(v) for v in x[i]]) for i in range(900)]
+    found = {r.vec_id: r for r in embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    close = u @ u.T >= 0.95
+    component = np.arange(900)
+    while (component != (least := np.where(close, component, 900).min(1))).any():
+        component = least
+    np.fill_diagonal(close, False)
+    assert [found[i].n_links for i in range(900)] == close.sum(1).tolist()
+    assert [found[i].component_id for i in range(900)] == component.tolist()
+
+
+def test_no_vectors_give_no_rows(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>, class long, copies long, centre int")
+    assert embedding_dedup.near_duplicates(none).count() == 0
+
+
 def prose(rng: random.Random, n: int) -> list[str]:
     return ["".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(n)]
 
