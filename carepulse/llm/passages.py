@@ -33,8 +33,8 @@ DOUBLINGS = 3
 # A gap of this many words costs as much as one matched word gives.
 GAP_WORDS = 10
 MIN_WORDS, MIN_EQUAL = 50, 0.8
-# Words beyond a chain's ends in which the passage may go on without a seed.
-MARGIN = SEED_WORDS + WINDOW
+# Words beyond a chain's ends in which the passage may go on; changed words can leave that many without a seed.
+MARGIN = 60
 # Documents whose passages are broadcast rather than shuffled with the texts.
 MAX_BROADCAST = 100_000
 

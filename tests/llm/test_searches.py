@@ -121,6 +121,29 @@ def test_short_stretches_count_together():
     assert passages.equal_stretches(equal, 50, 0.8) == [(0, 100)]
 
 
+def test_passages_with_changed_words_are_found(spark):
+    """Nine tenths of the words of passages in which a tenth or three twentieths were changed."""
+    r = random.Random(5)
+
+    def text(n):
+        return [f"w{min(4999, int(r.paretovariate(0.6)))}" for _ in range(n)]
+
+    rows, size = [], {}
+    for changed in (0.1, 0.15):
+        for n in [100, 300] * 15:
+            passage = text(n)
+            other = [f"x{r.random()}" if r.random() < changed else w for w in passage]
+            size[len(rows) + 1] = n
+            rows += [(len(rows) + i, " ".join(text(80) + x + text(80)), None) for i, x in enumerate((passage, other))]
+    found = {doc: set() for doc in size}
+    for p in passages.shared_passages(documents(spark, rows)).collect():
+        assert p.other_doc_id == p.doc_id - 1
+        found[p.doc_id] |= set(range(p.first_word, p.first_word + p.n_words))
+    inside = sum(len(words & set(range(80, 80 + size[doc]))) for doc, words in found.items())
+    assert inside >= 0.9 * sum(size.values())
+    assert sum(map(len, found.values())) <= 1.02 * inside
+
+
 def test_a_chain_prefers_order_over_stray_matches():
     at, other = [0, 5, 10, 15, 20], [100, 105, 3, 115, 120]
     assert passages.best_chains(at, other)[0] == [0, 1, 3, 4]
