@@ -19,6 +19,7 @@ from itertools import chain as joined
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,11 +42,23 @@ MAX_BROADCAST = 100_000
 # Bytes of text worked on at a time; a longer text is taken whole.
 PART_BYTES = 1_500_000
 
+CHAIN = ["doc_id", "other_doc_id", "start", "end", "other_start", "other_end", "turns", "shifts"]
 PASSAGE = "doc_id long, first_word int, n_words int, other_doc_id long, other_first_word int, equal double"
 
 
+def _extremes(values: np.ndarray, n: int, choose: np.ufunc) -> np.ndarray:
+    """The least (``np.minimum``) or greatest of every ``n`` neighbours."""
+    width = 1
+    while width < n:
+        step = min(width, n - width)
+        values = choose(values[:-step], values[step:])
+        width += step
+    return values
+
+
 def _seeds(batches: Iterator[pa.RecordBatch], shared: Bitmap | None = None) -> Iterator[pa.RecordBatch]:
-    """All seeds, or the longer runs that begin at those of ``shared``."""
+    """Each text's different seeds at their first places, or all places of those of ``shared`` and
+    the longer runs that begin there; ``leads`` marks the first place of each."""
     for batch in batches:
         for part in chunks(batch, size=PART_BYTES):
             data, offsets = flat(part["text"])
@@ -64,10 +77,12 @@ def _seeds(batches: Iterator[pa.RecordBatch], shared: Bitmap | None = None) -> I
             # Borders between texts count as largest values, so that windows end there.
             seed = np.where(whole, run, np.int64(2**63 - 1))
             padded = np.concatenate([np.full(WINDOW - 1, 2**63 - 1), seed, np.full(WINDOW - 1, 2**63 - 1)])
-            least = np.lib.stride_tricks.sliding_window_view(padded, WINDOW).min(1)
-            chosen = np.flatnonzero(whole & (np.lib.stride_tricks.sliding_window_view(least, WINDOW).max(1) == seed))
+            least = _extremes(padded, WINDOW, np.minimum)
+            chosen = np.flatnonzero(whole & (_extremes(least, WINDOW, np.maximum) == seed))
+            keys = _numbered(run[chosen], w.doc[chosen], chosen) & ~3
             if shared:
-                chosen = chosen[shared.holds(_numbered(run[chosen], w.doc[chosen], chosen) & ~3)]
+                known = shared.holds(keys)
+                chosen, keys = chosen[known], keys[known]
             for doubled in range(DOUBLINGS + 1 if shared else 1):
                 length = SEED_WORDS << doubled
                 if doubled:
@@ -78,11 +93,15 @@ def _seeds(batches: Iterator[pa.RecordBatch], shared: Bitmap | None = None) -> I
                     chosen = chosen[w.doc[chosen] == w.doc[chosen + length - 1]]
                 if not len(chosen):
                     break
-                if shared and not doubled:
-                    continue
                 doc = w.doc[chosen]
-                keys = _numbered(run[chosen], doc, chosen) & ~3 | doubled
-                yield pa.record_batch({"seed": keys, "doc_id": part["doc_id"].take(pa.array(doc)), "at": (chosen - first[doc]).astype(np.int32)})
+                if doubled:
+                    keys = _numbered(run[chosen], doc, chosen) & ~3 | doubled
+                order = np.lexsort((keys, doc))
+                leads = np.append(True, (np.diff(keys[order]) != 0) | (np.diff(doc[order]) != 0))
+                if not shared:
+                    order, leads = order[leads], leads[leads]
+                keys, doc, at = keys[order], doc[order], chosen[order]
+                yield pa.record_batch({"seed": keys, "doc_id": part["doc_id"].take(pa.array(doc)), "at": (at - first[doc]).astype(np.int32), "leads": leads})
 
 
 def _numbered(keys: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -98,11 +117,10 @@ def _numbered(keys: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _with_first(seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Shared seeds with their first occurrence, and all matches with it."""
-    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-    first = stored(first.where("first.doc_id != last").select("seed", F.col("first.doc_id").alias("other_doc_id"), F.col("first.at").alias("other_at")), "first-seeds")
-    return first, seeds.join(first, "seed").where("doc_id != other_doc_id").selectExpr("doc_id", "other_doc_id", "at", "other_at", f"shiftleft({SEED_WORDS}, cast(seed & 3 as int)) n_words")
+def _first(seeds: DataFrame) -> DataFrame:
+    """The first occurrence of each seed that several documents have."""
+    first = seeds.groupBy("seed").agg(F.min("doc_id").alias("other_doc_id"), F.min_by("at", "doc_id").alias("other_at"), F.max("doc_id").alias("last"))
+    return stored(first.where("other_doc_id != last").drop("last"), "first-seeds")
 
 
 def best_chains(at: list[int], other: list[int], length: list[int] | None = None) -> list[list[int]]:
@@ -151,8 +169,29 @@ def best_chains(at: list[int], other: list[int], length: list[int] | None = None
     return chains
 
 
+def _single_chains(at: np.ndarray, other: np.ndarray, length: np.ndarray, border: np.ndarray) -> np.ndarray:
+    """Which groups of matches surely are one chain for ``best_chains``, as most copies are.
+
+    Where all matches lie at one distance, each follows the one before.  They are one chain if no gap
+    costs all of the score, and the score is highest at the end.
+    """
+    first, last = border[:-1], border[1:] - 1
+    shift = other - at
+    even = np.minimum.reduceat(shift, first) == np.maximum.reduceat(shift, first)
+    gain = length.copy()
+    gain[1:] = np.minimum(length[1:], np.diff(at) + np.maximum(0, np.diff(length)))
+    gain[first] = length[first]
+    toll, total = at + other, np.cumsum(gain * GAP_WORDS)
+    score = total - toll + np.repeat((toll - total + gain * GAP_WORDS)[first], border[1:] - first)
+    before = score - gain * GAP_WORDS  # what is left of the score when a match is reached
+    before[first] = 1
+    highest = score[last]
+    score[last] = -(2**62)
+    return even & (np.minimum.reduceat(before, first) > 0) & (np.maximum.reduceat(score, first) < highest)
+
+
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains of rows sorted by document, other document and position."""
+    """Chains of rows sorted by document."""
     names = ("doc_id", "other_doc_id", "at", "other_at", "n_words")
     left = [np.zeros(0, np.int64)] * 5
     for batch in joined(batches, [None]):
@@ -160,23 +199,29 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             left = [np.append(x, batch[c].to_numpy()) for x, c in zip(left, names, strict=True)]
         if not len(left[0]):
             continue
-        # Of the runs that begin at the same two places, the longest comes last.
-        last = np.append(np.any([np.diff(x) != 0 for x in left[:4]], 0), True)
-        left = [x[last] for x in left]
-        doc, ref, at, other, length = left
-        pairs = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(ref) != 0)))
-        done = len(doc) if batch is None else int(pairs[-1])
-        left = [x[done:] for x in left]
+        done = len(left[0]) if batch is None else int(np.searchsorted(left[0], left[0][-1]))
         if not done:
             continue
+        order = np.lexsort([x[:done] for x in left[::-1]])
+        whole, left = [x[:done][order] for x in left], [x[done:] for x in left]
+        # Of the runs that begin at the same two places, the longest comes last.
+        last = np.append(np.any([np.diff(x) != 0 for x in whole[:4]], 0), True)
+        doc, ref, at, other, length = (x[last] for x in whole)
         # Copies of a passage lie at distances that are at least MIN_WORDS apart, and are chained by themselves.
-        order = np.lexsort(((other - at)[:done], ref[:done], doc[:done]))
+        order = np.lexsort((other - at, ref, doc))
         apart = np.append(True, (np.diff(doc[order]) != 0) | (np.diff(ref[order]) != 0) | (np.diff((other - at)[order]) >= MIN_WORDS))
         order = order[np.lexsort((other[order], at[order], np.cumsum(apart)))]
         doc, ref, at, other, length = (x[order] for x in (doc, ref, at, other, length))
-        border = np.append(np.flatnonzero(apart), done)
+        border = np.append(np.flatnonzero(apart), len(doc))
+        single = _single_chains(at, other, length, border)
         rows = []
-        for a, b in zip(border[:-1].tolist(), border[1:].tolist(), strict=True):
+        if single.any():
+            a = border[:-1][single]
+            ends = (np.maximum.reduceat(x + length, border[:-1])[single] for x in (at, other))
+            turns, shifts = (pa.ListArray.from_arrays(np.arange(len(a) + 1, dtype=np.int32), x.astype(np.int32)) for x in (at[a], other[a] - at[a]))
+            end, other_end = (x.astype(np.int32) for x in ends)
+            yield pa.record_batch([doc[a], ref[a], at[a].astype(np.int32), end, other[a].astype(np.int32), other_end, turns, shifts], CHAIN)
+        for a, b in zip(border[:-1][~single].tolist(), border[1:][~single].tolist(), strict=True):
             x, y, n = at[a:b].tolist(), other[a:b].tolist(), length[a:b].tolist()
             for own in best_chains(x, y, n):
                 shift = [y[i] - x[i] for i in own]
@@ -185,7 +230,7 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if rows:
             columns = list(zip(*rows, strict=True))
             types = [pa.int64(), pa.int64(), *[pa.int32()] * 4, pa.list_(pa.int32()), pa.list_(pa.int32())]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "other_doc_id", "start", "end", "other_start", "other_end", "turns", "shifts"])
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], CHAIN)
 
 
 def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,6 +277,12 @@ def align(own: np.ndarray, other: np.ndarray, turns: np.ndarray, shifts: np.ndar
     two matches whose distance changes, words may be equal at either distance.
     """
     at = np.arange(len(own))
+    if len(shifts) == 1:
+        shift, equal = int(shifts[0]), np.zeros(len(own), bool)
+        a, b = max(0, -shift), min(len(own), len(other) - shift)
+        if a < b:
+            equal[a:b] = own[a:b] == other[a + shift : b + shift]
+        return equal, at + shift
     before = np.maximum(np.searchsorted(turns, at, "right") - 1, 0)
     equal, place = np.zeros(len(own), bool), at + shifts[before]
     for shift in (shifts[np.minimum(before + 1, len(shifts) - 1)], shifts[before]):
@@ -300,6 +351,8 @@ def _align(min_words: int, min_equal: float):
                 own, other = (np.frombuffer(r[c], np.int16) for c in ("words", "other_words"))
                 skip, other_skip = max(0, r["start"] - MARGIN), max(0, r["other_start"] - MARGIN)
                 equal, place = align(own, other, np.array(r["turns"]) - skip, np.array(r["shifts"]) + skip - other_skip)
+                if np.count_nonzero(equal) < min_words * min_equal - 1e-6:
+                    continue
                 for a, b in equal_stretches(equal, min_words, min_equal):
                     found.append((r["doc_id"], a + skip, b - a, r["other_doc_id"], int(place[a]) + other_skip, float(equal[a:b].mean())))
             types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.float64()]
@@ -320,12 +373,14 @@ def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_equal:
     id have none; rows that repeat an id count as the same document.  Other columns are ignored.
     """
     docs = documents.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id is not null and text is not null")
-    seed = "seed long, doc_id long, at int"
-    first, matches = _with_first(stored(docs.mapInArrow(_seeds, seed), "seeds"))
+    seed = "seed long, doc_id long, at int, leads boolean"
+    first = _first(docs.mapInArrow(_seeds, seed))
     shared = docs.sparkSession.sparkContext.broadcast(Bitmap(first.select("seed"), first.count()))
-    longer = docs.mapInArrow(lambda batches: _seeds(batches, shared.value), seed)
-    matches = matches.unionByName(_with_first(stored(longer, "longer-seeds"))[1])
-    matches = matches.repartition("doc_id").sortWithinPartitions("doc_id", "other_doc_id", "at", "other_at", "n_words")
+    runs = stored(docs.mapInArrow(lambda batches: _seeds(batches, shared.value), seed), "runs")
+    first = first.unionByName(_first(runs.where("leads and seed & 3 != 0")))
+    matches = runs.join(first, "seed").where("doc_id != other_doc_id")
+    matches = matches.selectExpr("doc_id", "other_doc_id", "at", "other_at", f"shiftleft({SEED_WORDS}, cast(seed & 3 as int)) n_words")
+    matches = matches.repartition("doc_id").sortWithinPartitions("doc_id")
     chains = "doc_id long, other_doc_id long, start int, end int, other_start int, other_end int, turns array<int>, shifts array<int>"
     chains = stored(matches.mapInArrow(_chain, chains).where(F.expr(f"end - start + {2 * MARGIN} >= {min_words}")), "chains")
     # A stretch that many documents share is cut out once.
@@ -352,16 +407,17 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for i, spans in enumerate(batch["_spans"].to_pylist()):
-                if spans and texts[i] is not None:
-                    data, offsets = flat(batch["text"].slice(i, 1))
-                    w = words(data, offsets)
-                    keep = np.ones(len(data), bool)
-                    for span in spans:
-                        keep[w.start[span["first_word"]] : w.end[span["first_word"] + span["n_words"] - 1]] = False
-                    texts[i] = data[keep].tobytes().decode()
-            text = pa.array(texts, pa.string())
+            text, new = batch["text"], []
+            cut_short = pc.and_(pc.is_valid(batch["_spans"]), pc.is_valid(text))
+            for i in np.flatnonzero(cut_short.to_numpy(zero_copy_only=False)).tolist():
+                data, offsets = flat(text.slice(i, 1))
+                w = words(data, offsets)
+                keep = np.ones(len(data), bool)
+                for span in batch["_spans"][i].as_py():
+                    keep[w.start[span["first_word"]] : w.end[span["first_word"] + span["n_words"] - 1]] = False
+                new.append(data[keep].tobytes().decode())
+            if new:
+                text = pc.replace_with_mask(text, cut_short, pa.array(new, text.type))
             yield pa.record_batch([text if name == "text" else batch[name] for name in names], names)
 
     ids = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("text")).groupBy("doc_id").agg(F.min("text").alias("a"), F.max("text").alias("b"))

@@ -163,6 +163,20 @@ PERSONAL = [
 ]
 
 
+def test_matches_at_one_distance_are_chained_at_once():
+    rng = np.random.default_rng(4)
+    groups = []
+    for n in (1, 2, 3, 5, 9) * 40:
+        at = np.cumsum(rng.integers(1, 90, n))
+        groups.append((at, at + rng.integers(0, 300) + (rng.integers(0, 2, n) if rng.random() < 0.2 else 0), 6 << rng.integers(0, 4, n)))
+    at, other, length = (np.concatenate(x) for x in zip(*groups, strict=True))
+    single = passages._single_chains(at, other, length, np.cumsum([0, *(len(x[0]) for x in groups)]))
+    for found, group in zip(single, groups, strict=True):
+        even = len(set(group[1] - group[0])) == 1
+        assert found == (even and passages.best_chains(*(x.tolist() for x in group)) == [list(range(len(group[0])))])
+    assert 40 < single.sum() < 200
+
+
 def luhn(digits: str) -> bool:
     doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
     return sum(x // 10 + x % 10 for x in doubled) % 10 == 0
