@@ -4,9 +4,9 @@ E-mail addresses, IP addresses, payment cards and phone numbers that keep their
 always found.  Looser patterns propose further spans with high recall: card numbers whose check
 digit is wrong, phone numbers without a plus sign, IP addresses with their dots in brackets, mail
 addresses without a full domain.  Only candidates in a strict format are known to be real; the others
-are unlabelled, not false.  Gradient-boosted trees learn from a bounded sample which shapes and which
+are unlabelled, not false.  Gradient-boosted trees learn from all candidates which shapes and which
 words before them go with the known ones, without seeing the marks that only the strict formats ask
-for.  Candidates kept aside show how often data of each kind happens to be in its strict format where
+for.  Candidates that look alike to the trees are counted, and each look is learned with its count.  Candidates kept aside show how often data of each kind happens to be in its strict format where
 it is surely real; a candidate is accepted where that share is at least half as high.
 
 Everything is made of SQL functions and Spark's own trees.  Matches are marked by a control
@@ -27,8 +27,8 @@ from carepulse.operators.joins import bounded_broadcast
 from carepulse.sources.tables import stored
 
 KINDS = ("email", "ip", "card", "phone")
-# Candidates that the trees are fitted to, about; and least of a kind's known ones to learn from.
-SAMPLE, LEAST_KNOWN = 20_000, 20
+# Least of a kind's known candidates to learn from.
+LEAST_KNOWN = 20
 # Accepted candidates are this likely to be real, at least.
 LEAST_REAL = 0.5
 # Documents whose accepted candidates are broadcast rather than shuffled with the texts.
@@ -102,18 +102,26 @@ FEATURES = {
     "in_word": "int(before rlike '[A-Za-z0-9_=\"]$')",
 }
 
+FEATURE_COLUMNS = [f"f_{name}" for name in FEATURES]
+
+
+def _assembled(features: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(features)
+
 
 def _fit(candidates: DataFrame) -> tuple[GBTClassificationModel, dict[int, float]] | None:
     """Trees and each kind's least probability, or nothing where no kind can be learned."""
-    counts = candidates.groupBy("kind").agg(F.sum(F.col("known").cast("long")).alias("known"), F.count_if(~F.col("real")).alias("open")).collect()
+    label = F.col("known").cast("double").alias("label")
+    aside = (F.pmod(F.xxhash64("start", "row"), F.lit(3)) == 0).alias("aside")
+    looks = candidates.where("known or not real").select(*FEATURE_COLUMNS, label, aside).groupBy(*FEATURE_COLUMNS, "label", "aside").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    looks = stored(looks, "candidate-looks")
+    counts = looks.groupBy("f_kind").agg(F.sum(F.col("n") * F.col("label")).alias("known"), F.sum(F.col("n") * (1 - F.col("label"))).alias("open")).collect()
     if not any(r["known"] >= LEAST_KNOWN and r["open"] for r in counts):
         return None
-    every = max(1, sum(r["known"] + r["open"] for r in counts) // SAMPLE)
-    label = F.col("known").cast("double").alias("label")
-    sample = stored(candidates.where("known or not real").where(F.pmod(F.xxhash64("row", "start"), F.lit(every)) == 0).select("kind", "features", label, (F.pmod(F.xxhash64("start", "row"), F.lit(3)) == 0).alias("aside")).repartition(1), "candidate-sample")
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(sample.where("not aside"))
-    tried = model.transform(sample.where("aside")).select("kind", "label", F.round(vector_to_array("probability")[1], 2).alias("p"))
-    bins = tried.groupBy("kind", "p").agg(F.sum("label").alias("known"), F.count(F.lit(1)).alias("n")).collect()
+    looks = _assembled(looks)
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1, weightCol="n").fit(looks.where("not aside"))
+    tried = model.transform(looks.where("aside")).select(F.col("f_kind").cast("int").alias("kind"), "label", "n", F.round(vector_to_array("probability")[1], 2).alias("p"))
+    bins = tried.groupBy("kind", "p").agg(F.sum(F.col("n") * F.col("label")).alias("known"), F.sum("n").alias("n")).collect()
     least = {}
     for kind in {r["kind"] for r in bins}:
         own = sorted((r for r in bins if r["kind"] == kind), key=lambda r: -r["p"])
@@ -153,13 +161,12 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "personal-data")
     candidates = found.select("row", F.explode("loose").alias("c")).select("row", "c.*").withColumn("own", F.expr(OWN))
     features = candidates.select("*", *(F.expr(x).cast("double").alias(f"f_{name}") for name, x in FEATURES.items()))
-    features = VectorAssembler(inputCols=[f"f_{name}" for name in FEATURES], outputCol="features").transform(features)
     fitted = _fit(features)
     if fitted is None:
         return found.select("given.*", "base_spans", F.col("base_spans").alias("spans"))
     model, least = fitted
     enough = F.expr("case " + " ".join(f"when kind = {kind} then {p}" for kind, p in least.items()) + " else 2 end")
-    accepted = model.transform(features.where("not real")).where(vector_to_array("probability")[1] >= enough)
+    accepted = model.transform(_assembled(features.where("not real"))).where(vector_to_array("probability")[1] >= enough)
     accepted = accepted.groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more"))
     accepted = bounded_broadcast(stored(accepted, "accepted-candidates"), MAX_BROADCAST)
     spans = F.array_sort(F.concat("base_spans", F.coalesce("more", F.expr("cast(array() as array<struct<start: int, kind: int, end: int>>)"))))

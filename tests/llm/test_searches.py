@@ -227,6 +227,14 @@ def test_trees_find_data_outside_the_strict_formats_and_leave_other_numbers(spar
         assert len(r.base_spans) == (0 if r.doc_id in loose else 2)
 
 
+def test_a_rare_kind_is_learned_among_very_many_candidates(spark):
+    often = spark.range(60_000).selectExpr("id row", "0 start", "2 kind", "id % 2 = 0 known")
+    seldom = spark.range(40).selectExpr("id + 60000 row", "0 start", "3 kind", "id % 4 > 0 known")
+    candidates = often.union(seldom).selectExpr("*", "known real", *(f"cast({'kind' if c == 'f_kind' else 'int(known)' if c == 'f_dots' else 7} as double) {c}" for c in personal_data.FEATURE_COLUMNS))
+    _, least = personal_data._fit(candidates)
+    assert sorted(least) == [2, 3]
+
+
 def test_long_tokens_of_digits_take_linear_time(spark):
     docs = documents(spark, [(1, "7" * 200_000 + "@x", "x"), (1, "7" * 200_000 + "@x", "x")])
     started = time.monotonic()
