@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.functions.cleaning import MONEY, is_malformed
+from carepulse.operators.joins import bounded_broadcast
 from carepulse.plans.loading import raw_table_path
-from carepulse.sources.tables import stored
+from carepulse.sources.tables import read_table, stored
 
 # Each extract's key, and how staging reads the columns that are more than text.
 RULES: dict[str, tuple[str, dict[str, str]]] = {
@@ -48,10 +49,15 @@ def sorted_rows(raw: DataFrame, name: str) -> DataFrame:
     key, kinds = RULES[name]
     as_staged = F.col(f"row.{key}").try_cast(kinds[key]) if key in kinds else F.col(f"row.{key}")
     malformed = reduce(lambda a, b: a | b, (is_malformed(f"row.{c}", kind) for c, kind in kinds.items()))
-    counted = raw.select(F.struct(*raw.columns).alias("row")).groupBy("row").agg(F.count("*").alias("copies"))
+    given = raw.select(F.struct(*raw.columns).alias("row")).withColumn("hash", F.xxhash64("row"))
+    # Only rows whose hash is not their own are sent to each other and compared whole.
+    alike = bounded_broadcast(stored(given.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "quarantine"))
+    copies = given.join(alike, "hash", "left_semi").groupBy("row").agg(F.count("*").alias("copies"))
+    counted = given.join(alike, "hash", "left_anti").select("row", F.lit(1).cast("long").alias("copies")).unionByName(copies)
     unfit = F.when(malformed, "malformed").when(as_staged.isNull(), "no_key")
     counted = stored(counted.select("row", "copies", as_staged.alias("key"), unfit.alias("unfit")), "quarantine")
     shared = counted.where("unfit is null").groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key", F.lit("conflict").alias("conflict"))
+    shared = bounded_broadcast(stored(shared, "quarantine"))
     judged = counted.join(shared, "key", "left").select("row", "copies", F.coalesce("unfit", "conflict").alias("reason"), F.coalesce("unfit", F.lit("repeat")).alias("others"))
     # One row of each set keeps its reason; the others follow, dealt out where they are very many.
     others = judged.where("copies > 1").selectExpr("row", "others reason", "copies - 1 n", f"explode(sequence(0, (copies - 2) div {COPIES})) share")
@@ -67,11 +73,13 @@ def quarantine_extracts(spark: SparkSession, raw: Mapping[str, DataFrame], out_d
     """
 
     def sort(name: str) -> DataFrame:
-        rows = stored(sorted_rows(raw[name], name), "quarantine")
+        rows = sorted_rows(raw[name], name)
         rows.where("reason is null").select("row.*").write.mode("overwrite").parquet(raw_table_path(f"{out_dir}/accepted", name))
         path = raw_table_path(f"{out_dir}/set_aside", name)
-        rows.where("reason is not null").select("row.*", F.col("reason").alias(reason_column(raw[name]))).write.mode("overwrite").parquet(path)
-        aside = rows.where("reason is not null").groupBy(F.col(f"row.{RULES[name][0]}").alias("row_key"), "reason")
+        reason = reason_column(raw[name])
+        aside = rows.where("reason is not null").select("row.*", F.col("reason").alias(reason))
+        aside.write.mode("overwrite").parquet(path)
+        aside = read_table(raw[name].sparkSession, path, aside.schema).groupBy(F.col(RULES[name][0]).alias("row_key"), F.col(reason).alias("reason"))
         return aside.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "row_key", "reason", "rows")
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_EXTRACTS) as pool:

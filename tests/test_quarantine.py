@@ -60,6 +60,16 @@ def test_first_reason_counts(spark, monkeypatch):
     assert Counter(accepted.union(aside.select(raw.columns)).collect()) == Counter(raw.collect())
 
 
+def test_only_rows_with_equal_hashes_are_gathered_and_they_are_compared_whole(spark, monkeypatch):
+    gathered = []
+    monkeypatch.setattr(quarantine, "stored", lambda df, purpose: gathered.append(df.columns) or df.localCheckpoint())
+    raw = spark.createDataFrame([(f"C{i % 50}", f"{i % 60}") for i in range(300)], "clinic_id string, city string").selectExpr("*", "'2024-01-01' opened_date", "'true' is_active")
+    expected = Counter(r.reason for r in quarantine.sorted_rows(raw, "clinics").collect())
+    assert gathered[0] == ["hash"] and expected == {"conflict": 300}
+    monkeypatch.setattr(quarantine.F, "xxhash64", lambda *columns: quarantine.F.lit(1).cast("long"))
+    assert Counter(r.reason for r in quarantine.sorted_rows(raw, "clinics").collect()) == expected
+
+
 @pytest.mark.parametrize("value, column", [("5/13/2024", "scheduled_date"), ("2024-13-01", "scheduled_date"), ("31/4/2024", "scheduled_date"), ("", "scheduled_date"), ("25:00", "scheduled_time"), ("9h", "scheduled_time"), (" 9:30", "scheduled_time"), (" 2024-01-01", "scheduled_date"), ("5/3/2024 ", "scheduled_date"), ("9:30", "scheduled_time")])
 def test_malformed_is_what_staging_fails_on(spark, value, column):
     given = {"appointment_id": "A", "patient_id": None, "doctor_id": None, "clinic_id": "C1", "scheduled_date": "2024-01-01", "scheduled_time": "09:30", "status": "x", "appointment_type": "y"}
