@@ -83,3 +83,9 @@ def test_merged_masters_reach_every_model_and_merging_twice_changes_nothing(spar
     again = incremental.refresh_warehouse(spark, f"{base}/merged", delivery, "masters", AS_OF, "2025-02-02 00:00:00")
     assert again.collect() == []
     assert stored_rows(spark, f"{base}/merged") == expected
+
+
+def test_gold_rows_are_not_shuffled_again_on_their_way_from_a_mart(spark):
+    df = spark.range(9).selectExpr("id year", "id month")
+    plans = [warehouse.storage_frame("gold_medical_performance", df, by_period=x)._jdf.queryExecution().toString() for x in (False, True)]
+    assert ["Exchange" in x for x in plans] == [True, False]
