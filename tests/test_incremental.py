@@ -89,3 +89,58 @@ def test_gold_rows_are_not_shuffled_again_on_their_way_from_a_mart(spark):
     df = spark.range(9).selectExpr("id year", "id month")
     plans = [warehouse.storage_frame("gold_medical_performance", df, by_period=x)._jdf.queryExecution().toString() for x in (False, True)]
     assert ["Exchange" in x for x in plans] == [True, False]
+
+
+def test_new_rows_are_added_beside_the_stored_ones(spark):
+    """Made-up rows: an invoice that waits for its appointment, an appointment sent twice, keys that are NULL."""
+
+    def extract(columns, *rows):
+        return spark.createDataFrame([tuple(r) for r in rows], ", ".join(f"{c} string" for c in columns.split()))
+
+    def appointments(*rows):
+        columns = "appointment_id patient_id doctor_id clinic_id scheduled_date scheduled_time status appointment_type"
+        return extract(columns, *[(key, "P1", "D1", "CLIN-001", day, "09:00", "completed", "review") for key, day in rows])
+
+    def billing(*rows):
+        columns = "billing_id appointment_id patient_id total_amount insurance_covered patient_copay billing_date payment_status payment_method"
+        return extract(columns, *[(key, visit, "P1", "9.50", "0", "9.50", "2024-03-01", "paid", "direct") for key, visit in rows])
+
+    def lines(*rows):
+        return extract("id appointment_id treatment_code actual_price", *[(key, visit, "T1", "9.50") for key, visit in rows])
+
+    masters = {
+        "clinics": extract("clinic_id name city director_name opened_date is_active", ("CLIN-001", "North", "A", "B", "2001-01-01", "true")),
+        "doctors": extract(
+            "doctor_id first_name last_name specialty primary_clinic_id contract_type hire_date is_active",
+            ("D1", "Ann", "Lee", "X", "CLIN-001", "full", "2001-01-01", "true"),
+        ),
+        "patients": extract(
+            "patient_id first_name last_name birth_date gender city phone email insurance_company insurance_number registration_date primary_clinic_id",
+            ("P1", "Bo", "Ray", "1990-01-01", "F", "A", "1", "b@example.org", "", "", "2020-01-01", "CLIN-001"),
+        ),
+        "treatments_catalog": extract(
+            "treatment_code treatment_name specialty base_price duration_minutes is_active", ("T1", "Check", "X", "9.50", "10", "true")
+        ),
+    }
+    first = {
+        "appointments": appointments(("A1", "2024-01-05"), ("A2", "2024-02-05"), ("A3", None), (None, "2024-02-06")),
+        "billing": billing(("B1", "A1"), ("B2", "A4"), ("B3", "A9"), ("B4", None), ("B5", "A3")),
+        "appointment_treatments": lines(("1", "A1"), ("2", "A2"), ("3", None)),
+    }
+    second = {
+        "appointments": appointments(("A4", "2024-02-07"), ("A1", "2024-01-05"), ("A3", None), (None, "2024-03-06")),
+        "billing": billing(("B6", "A2"), ("B7", "A4"), ("B8", None), ("B9", "A8")),
+        "appointment_treatments": lines(("4", "A4"), ("5", "A1")),
+    }
+    base = tempfile.mkdtemp(prefix="carepulse-added-")
+    warehouse.build_warehouse(spark, masters | first, f"{base}/merged", AS_OF, RUN_TS)
+    marts = [*incremental.PERIOD_MARTS, *incremental.PERIOD_MARTS.values()]
+    stored = {p for name in marts for p in Path(warehouse.table_path(f"{base}/merged", name)).glob("year=2024/*/*.parquet")}
+    incremental.refresh_warehouse(spark, f"{base}/merged", second, "second", AS_OF, RUN_TS)
+    assert stored and all(p.exists() for p in stored)
+
+    both = {name: first[name].unionByName(second[name]) for name in first}
+    warehouse.build_warehouse(spark, masters | both, f"{base}/full", AS_OF, RUN_TS)
+    expected = stored_rows(spark, f"{base}/full")
+    for name, rows in stored_rows(spark, f"{base}/merged").items():
+        assert rows == expected[name], name
