master_data_refresh: find and rewrite periods of changed masters in single passes

Symptom: merging clinics, doctors and treatments read the stored tables many times: once per kind of master to find affected rows, then again for appointment ids, for rows to keep, for a checkpoint and to list the periods just written.
Evidence: over 1.8 million appointments the event log shows 60.6 million rows read, of which the merge reads about 24 million; appointments alone are scanned eight times and checkpointed once in full.
Fix: one scan per table marks rows of all changed masters, and affected periods of the labelled appointments are built from the normalised ones, without sets of appointment ids; periods known to have rows are not listed again after the write.
Effect: at 1 GB of input CPU 1966 -> 1689 s, shuffle 6.13 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.61 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 705 -> 571 MB; at 6 GB of input CPU 9904 -> 7668 s, shuffle 37.19 -> 25.22 GB, spill 26.37 -> 29.10 GB, read 18.87 -> 15.58 GB, longest task 59 -> 48 s, peak JVM execution memory of a task 1546 -> 1546 MB; with hot keys, at 1 GB of input CPU 2271 -> 1523 s, shuffle 6.19 -> 4.12 GB, spill 0.18 -> 0.00 GB, read 2.99 -> 2.56 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 872 -> 571 MB.

@@ -113,6 +113,13 @@ def _partition_filter(periods: list[tuple[int | None, int | None]]) -> Column:
     return condition
 
 
+def _dated_in(date_col: str, periods: list[tuple[int | None, int | None]]) -> Column:
+    """Whether a date is in one of ``periods``: a look-up of its month, however many periods there are."""
+    months = [12 * year + month for year, month in periods if year is not None]
+    dated = (12 * F.year(date_col) + F.month(date_col)).isin(months)
+    return dated | F.col(date_col).isNull() if UNDATED in periods else dated
+
+
 def refresh_warehouse(
     spark: SparkSession,
     root: str,
@@ -251,11 +258,16 @@ def _rewrite_rows(spark: SparkSession, root: str, name: str, fresh: DataFrame, i
     return periods
 
 
-def _rewrite_gold(spark: SparkSession, root: str, mart: str, gold_name: str, base: Mapping[str, DataFrame], periods, run_ts) -> None:
-    """Build some periods of a gold table anew from its stored mart."""
+def _gold_of_periods(spark: SparkSession, root: str, mart: str, gold_name: str, base: Mapping[str, DataFrame], periods, run_ts) -> DataFrame:
+    """Some periods of a gold table as its stored mart has them now."""
     rows = model_view(mart, read_table(spark, table_path(root, mart)).where(_partition_filter(periods)))
     models = Warehouse(stored={**base, mart: rows}, run_ts=run_ts)
-    _replace_periods(storage_frame(gold_name, models.model(gold_name), by_period=True), table_path(root, gold_name), periods)
+    return storage_frame(gold_name, models.model(gold_name), by_period=True)
+
+
+def _rewrite_gold(spark: SparkSession, root: str, mart: str, gold_name: str, base: Mapping[str, DataFrame], periods, run_ts) -> None:
+    """Build some periods of a gold table anew from its stored mart."""
+    _replace_periods(_gold_of_periods(spark, root, mart, gold_name, base, periods, run_ts), table_path(root, gold_name), periods)
 
 
 def merge_masters(
@@ -263,9 +275,9 @@ def merge_masters(
 ) -> list[tuple[str, str, int]]:
     """Merge new and changed clinics, doctors and treatments; returns a report as a refresh does.
 
-    Delivered rows replace stored ones with the same key, and all others stay.  Only what shows a
-    changed row is written again: the labels of its appointments, and the gold tables of the periods
-    that have such appointments.  Facts hold keys alone and stay as they are.  The master tables
+    Delivered rows replace stored ones with the same key, and all others stay.  Only periods that
+    show a changed row are written again, in the labelled appointments and in the gold tables.
+    Facts hold keys alone and stay as they are.  The master tables
     themselves come last, so a merge that was stopped finds its changes again when it is repeated,
     and one that is complete finds none.
     """
@@ -287,31 +299,35 @@ def merge_masters(
         columns = [key, *(labels or [c for c in rows.columns if c != key])]
         relabelled = rows.select(columns).subtract(before.select(columns)).select(key).distinct().checkpoint(eager=True)
         if not relabelled.isEmpty():
-            shown[key] = bounded_broadcast(relabelled)
+            shown[key] = bounded_broadcast(relabelled.withColumn(f"changed_{key}", F.lit(True)))
         written += [name, dimension]
     base = {name: _stored(spark, root, name) for name in BASE_TABLES} | merged
     report: list[tuple[str, str, int]] = []
 
-    def showing(df: DataFrame, columns: list[str]) -> DataFrame | None:
-        """``columns`` of the rows that refer to a changed master, some of them more than once."""
-        found = [df.join(keys, key, "left_semi").select(*columns) for key, keys in shown.items() if key in df.columns]
-        return reduce(DataFrame.unionByName, found) if found else None
-
     for mart, gold_name in PERIOD_MARTS.items():
+        path = table_path(root, mart)
         if mart == "dim_appointments":
-            ids = showing(base["int_appointments"], ["appointment_id"])
-            if ids is None:
-                continue
-            ids = bounded_broadcast(_named_ids(ids).checkpoint(eager=True), KEY_SET_BROADCAST_MAX_ROWS)
-            models = Warehouse(stored={**base, "int_appointments": _of_ids(base["int_appointments"], ids)})
-            periods = _rewrite_rows(spark, root, mart, models.model(mart), ids)
-            report.append((mart, "rewrote periods", len(periods)))
+            # It holds labels alone; the normalised appointments name their clinic and doctor.
+            parts = star.calendar_parts("scheduled_date")
+            rows = base["int_appointments"].withColumns({c: parts[c] for c in PERIOD_COLUMNS})
         else:
-            facts = read_table(spark, table_path(root, mart))
-            found = showing(facts, list(PERIOD_COLUMNS))
-            periods = _periods(found) if found is not None else []
+            rows = read_table(spark, path)
+        keys = [key for key in shown if key in rows.columns]
+        if not keys:
+            continue
+        # One pass finds the rows of all changed masters.  Keys are distinct, so no row is repeated.
+        marked = reduce(lambda df, key: df.join(shown[key], key, "left"), keys, rows)
+        periods = _periods(marked.where(" OR ".join(f"changed_{key}" for key in keys)).select(*PERIOD_COLUMNS))
+        # All these periods have rows, so writing them leaves none of their earlier files.
+        if mart == "dim_appointments":
+            if periods:
+                dated = base["int_appointments"].where(_dated_in("scheduled_date", periods))
+                labelled = appointments_by_period(dated, base["int_clinics"], base["int_doctors"])
+                _write_partitions(storage_frame(mart, labelled, by_period=True), path, PERIOD_COLUMNS)
+            report.append((mart, "rewrote periods", len(periods)))
         if periods:
-            _rewrite_gold(spark, root, mart, gold_name, base, periods, run_ts)
+            gold_rows = _gold_of_periods(spark, root, mart, gold_name, base, periods, run_ts)
+            _write_partitions(gold_rows, table_path(root, gold_name), PERIOD_COLUMNS)
             report.append((gold_name, "rewrote periods", len(periods)))
     for name in written:
         if name in PARTITIONING:

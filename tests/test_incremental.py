@@ -85,6 +85,36 @@ def test_merged_masters_reach_every_model_and_merging_twice_changes_nothing(spar
     assert stored_rows(spark, f"{base}/merged") == expected
 
 
+def test_a_merge_searches_each_table_once_for_what_shows_changed_masters(spark, monkeypatch):
+    """Appointments of the test are sent twice or have no clinic, doctor, date or id."""
+    raw = read_extracts(spark, str(data_root() / "sf0.001"))
+    visits = raw["appointments"]
+    for i, empty in enumerate((["clinic_id"], ["doctor_id", "scheduled_date"], ["appointment_id"], [])):
+        some = raw["appointments"].where(F.col("appointment_id").endswith(f"{i}"))
+        visits = visits.unionByName(some.withColumns({c: F.lit(None).cast("string") for c in empty}))
+    raw["appointments"] = visits
+    earlier = dict(raw)
+    for name, key, label in (("clinics", "clinic_id", "city"), ("doctors", "doctor_id", "specialty")):
+        earlier[name] = raw[name].where(~F.col(key).endswith("1")).withColumn(label, F.when(~F.col(key).endswith("4"), F.col(label)).otherwise("12"))
+    base = tempfile.mkdtemp(prefix="carepulse-masters-")
+    warehouse.build_warehouse(spark, earlier, f"{base}/merged", AS_OF, RUN_TS)
+    warehouse.build_warehouse(spark, raw, f"{base}/full", AS_OF, RUN_TS)
+
+    searched, find = [], incremental._periods
+
+    def periods(rows):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        searched.append(sum(line.endswith("parquet") for line in plan.splitlines()))
+        return find(rows)
+
+    monkeypatch.setattr(incremental, "_periods", periods)
+    incremental.refresh_warehouse(spark, f"{base}/merged", {n: raw[n] for n in ("clinics", "doctors")}, "masters", AS_OF, RUN_TS)
+    assert searched == [1, 1, 1]
+    expected = stored_rows(spark, f"{base}/full")
+    for name, rows in stored_rows(spark, f"{base}/merged").items():
+        assert rows == expected[name], name
+
+
 def test_gold_rows_are_not_shuffled_again_on_their_way_from_a_mart(spark):
     df = spark.range(9).selectExpr("id year", "id month")
     plans = [warehouse.storage_frame("gold_medical_performance", df, by_period=x)._jdf.queryExecution().toString() for x in (False, True)]
