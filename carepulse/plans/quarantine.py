quarantine_extract_rows: accept clear rows at once, compare only rows in doubt

Symptom: every extract was read three times, written once to a working table and read from there three more times, although few rows have a fault or share their key.
Evidence: over 4.6 million rows of extracts the event log shows 27.9 million rows read and 9.3 million written; 1.2 % of the appointments share their id.
Fix: one scan of the key column finds shared keys; rows that staging can read and that are alone with their key go straight to the accepted table, and only the others are stored, counted and compared.
Effect: at 1 GB of input CPU 995 -> 792 s, shuffle 0.87 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.39 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3946 -> 2639 s, shuffle 5.21 -> 2.08 GB, spill 1.01 -> 0.63 GB, read 18.71 -> 8.28 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 1141 -> 839 MB; with hot keys, at 1 GB of input CPU 947 -> 696 s, shuffle 0.86 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 1.37 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -9,8 +9,10 @@ the first of these reasons that applies:
 * ``repeat``: it equals another row in every column; one of them is spared,
 * ``conflict``: another row that is left has the same key, and nothing tells which is right.
 
-Equal rows are counted, not compared, and only keys that several different rows share are joined
-back, so a row or key that makes up much of an extract never gathers in one place.
+A row that staging can read and whose key no other row has is accepted at once, and only the rows in
+doubt are compared with each other.  Of these, equal rows are counted, and only keys that several
+different rows share are joined back, so a row or key that makes up much of an extract never gathers
+in one place.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.functions.cleaning import MONEY, is_malformed
@@ -44,17 +46,32 @@ CONCURRENT_EXTRACTS = 4
 COPIES = 100_000
 
 
-def sorted_rows(raw: DataFrame, name: str) -> DataFrame:
-    """(row, reason): every row of an extract, with the reason to set it aside or NULL."""
+def _key_and_fault(name: str) -> tuple[Column, Column]:
+    """The key of ``row`` as it is staged, and what makes the row unfit by itself, or NULL."""
     key, kinds = RULES[name]
     as_staged = F.col(f"row.{key}").try_cast(kinds[key]) if key in kinds else F.col(f"row.{key}")
     malformed = reduce(lambda a, b: a | b, (is_malformed(f"row.{c}", kind) for c, kind in kinds.items()))
+    return as_staged, F.when(malformed, "malformed").when(as_staged.isNull(), "no_key")
+
+
+def by_doubt(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of an extract that are fit and alone with their key, and all others."""
+    as_staged, unfit = _key_and_fault(name)
+    given = raw.select(F.struct(*raw.columns).alias("row")).withColumn("key", as_staged)
+    shared = given.where("key is not null").groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", F.lit(True).alias("shared"))
+    marked = given.join(bounded_broadcast(stored(shared, "quarantine")), "key", "left")
+    doubtful = unfit.isNotNull() | F.col("shared").isNotNull()
+    return marked.where(~doubtful).select("row.*"), marked.where(doubtful).select("row.*")
+
+
+def sorted_rows(raw: DataFrame, name: str) -> DataFrame:
+    """(row, reason): every row of an extract, with the reason to set it aside or NULL."""
+    as_staged, unfit = _key_and_fault(name)
     given = raw.select(F.struct(*raw.columns).alias("row")).withColumn("hash", F.xxhash64("row"))
     # Only rows whose hash is not their own are sent to each other and compared whole.
     alike = bounded_broadcast(stored(given.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "quarantine"))
     copies = given.join(alike, "hash", "left_semi").groupBy("row").agg(F.count("*").alias("copies"))
     counted = given.join(alike, "hash", "left_anti").select("row", F.lit(1).cast("long").alias("copies")).unionByName(copies)
-    unfit = F.when(malformed, "malformed").when(as_staged.isNull(), "no_key")
     counted = stored(counted.select("row", "copies", as_staged.alias("key"), unfit.alias("unfit")), "quarantine")
     shared = counted.where("unfit is null").groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key", F.lit("conflict").alias("conflict"))
     shared = bounded_broadcast(stored(shared, "quarantine"))
@@ -73,8 +90,10 @@ def quarantine_extracts(spark: SparkSession, raw: Mapping[str, DataFrame], out_d
     """
 
     def sort(name: str) -> DataFrame:
-        rows = sorted_rows(raw[name], name)
-        rows.where("reason is null").select("row.*").write.mode("overwrite").parquet(raw_table_path(f"{out_dir}/accepted", name))
+        clear, doubtful = by_doubt(raw[name], name)
+        rows = sorted_rows(stored(doubtful, "quarantine"), name)
+        accepted = clear.unionByName(rows.where("reason is null").select("row.*"))
+        accepted.write.mode("overwrite").parquet(raw_table_path(f"{out_dir}/accepted", name))
         path = raw_table_path(f"{out_dir}/set_aside", name)
         reason = reason_column(raw[name])
         aside = rows.where("reason is not null").select("row.*", F.col("reason").alias(reason))

@@ -60,6 +60,27 @@ def test_first_reason_counts(spark, monkeypatch):
     assert Counter(accepted.union(aside.select(raw.columns)).collect()) == Counter(raw.collect())
 
 
+def test_only_rows_in_doubt_are_compared(spark, monkeypatch):
+    """Lines made up for the test; ids are compared as numbers."""
+    lines = [("1", "A", "5"), ("2", "A", "5"), ("02", "A", "5"), ("3", None, None), ("3", None, None), ("4", "A", "five"), (None, "A", "5"), (None, "A", "5"), ("5", None, None), ("x", "A", "5")]
+    raw = spark.createDataFrame(lines, "id string, appointment_id string, actual_price string").selectExpr("*", "'T' key", "'T' shared")
+    compared, sort = [], quarantine.sorted_rows
+    monkeypatch.setattr(quarantine, "sorted_rows", lambda df, name: compared.extend(df.collect()) or sort(df, name))
+    out = tempfile.mkdtemp(prefix="carepulse-quarantine-")
+    report = quarantine.quarantine_extracts(spark, {"appointment_treatments": raw}, out).collect()
+    assert Counter(r.id for r in compared) == Counter(["2", "02", "3", "3", "4", None, None, "x"])
+    assert {(r.row_key, r.reason): r.rows for r in report} == {
+        ("2", "conflict"): 1,
+        ("02", "conflict"): 1,
+        ("3", "repeat"): 1,
+        ("4", "malformed"): 1,
+        (None, "no_key"): 2,
+        ("x", "malformed"): 1,
+    }
+    accepted = spark.read.parquet(f"{out}/accepted/appointment_treatments")
+    assert accepted.columns == raw.columns and sorted(r.id for r in accepted.collect()) == ["1", "3", "5"]
+
+
 def test_only_rows_with_equal_hashes_are_gathered_and_they_are_compared_whole(spark, monkeypatch):
     gathered = []
     monkeypatch.setattr(quarantine, "stored", lambda df, purpose: gathered.append(df.columns) or df.localCheckpoint())
