@@ -38,7 +38,7 @@ NO_LANGUAGE = "und"
 # dealt by its longer ones.
 GROUP_PLACES = 500_000
 HEAVY = GROUP_PLACES // 8
-# Counts that a task gathers before it hands them on, in batches small enough for Spark's side.
+# Counts that a task gathers before it hands on the smaller ones, in batches small enough for Spark's side.
 PENDING = 500_000
 PENDING_LEAVES = 400_000
 BATCH = 50_000
@@ -79,13 +79,18 @@ class Places:
             self.begin.append(_extended(self.begin[-1], following))
 
 
+def largest(count: np.ndarray, most: int) -> np.ndarray:
+    """Marks up to ``most`` of the largest counts: what occurred often is likely to come again."""
+    return count > np.partition(count, -most)[-most] if len(count) > most else np.ones(len(count), bool)
+
+
 def count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(hash, count) of phrases of one and two words."""
     keys: list[np.ndarray] = []
     counts: list[np.ndarray] = []
 
-    def handed_on() -> Iterator[pa.RecordBatch]:
-        yield from pa.table(dict(zip(("beginning", "n"), combined(keys, counts), strict=True))).to_batches(BATCH)
+    def handed_on(key: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield from pa.table({"beginning": key, "n": count}).to_batches(BATCH)
 
     for batch in batches:
         for part in chunks(batch, size=PART_BYTES):
@@ -94,10 +99,12 @@ def count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             keys.append(key)
             counts.append(count)
             if sum(map(len, keys)) > PENDING:
-                yield from handed_on()
-                keys, counts = [], []
+                key, count = combined(keys, counts)
+                kept = largest(count, PENDING // 2)
+                keys, counts = [key[kept]], [count[kept]]
+                yield from handed_on(key[~kept], count[~kept])
     if keys:
-        yield from handed_on()
+        yield from handed_on(*combined(keys, counts))
 
 
 class Partitioning:
@@ -141,17 +148,23 @@ class Partitioning:
         })
 
 
+def _summed(leaves: list[pa.Table]) -> pa.Table:
+    table = pa.concat_tables(leaves)
+    summed = table.group_by([c for c in table.column_names if c != "n"], use_threads=False).aggregate([("n", "sum")])
+    return summed.rename_columns([c.removesuffix("_sum") for c in summed.column_names]).select(table.column_names)
+
+
 def added_up(leaves: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same leaves with their numbers summed over several batches."""
-    pending: list[pa.RecordBatch] = []
+    pending: list[pa.Table] = []
     for batch in chain(leaves, [None]):
         if batch is not None:
-            pending.append(batch)
+            pending.append(pa.Table.from_batches([batch]))
         if pending and (batch is None or sum(x.num_rows for x in pending) > PENDING_LEAVES):
-            table = pa.Table.from_batches(pending)
-            summed = table.group_by([c for c in table.column_names if c != "n"], use_threads=False).aggregate([("n", "sum")])
-            yield from summed.rename_columns([c.removesuffix("_sum") for c in summed.column_names]).select(table.column_names).to_batches(BATCH)
-            pending = []
+            summed = _summed(pending)
+            kept = largest(summed["n"].to_numpy(), PENDING_LEAVES // 2) & (batch is not None)
+            pending = [summed.filter(pa.array(kept))]
+            yield from summed.filter(pa.array(~kept)).to_batches(BATCH)
 
 
 def build_trees(leaves: pa.Table, min_count: int) -> pa.Table:

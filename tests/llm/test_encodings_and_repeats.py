@@ -125,6 +125,19 @@ def plain_collocations(rows, least: int, share: int, top: int) -> list[tuple]:
     return sorted(out)
 
 
+def test_what_a_task_counts_often_is_handed_on_once(monkeypatch):
+    monkeypatch.setattr(phrases, "PENDING", 40)
+    monkeypatch.setattr(phrases, "PENDING_LEAVES", 40)
+    texts = [pa.record_batch({"lang": ["en"] * 3, "text": ["the end", f"w{i} x{i} y{i}", None]}) for i in range(100)]
+    beginnings = [r for batch in phrases.count_beginnings(iter(texts)) for r in batch.to_pylist()]
+    assert sum(r["n"] for r in beginnings) == 800 and sorted(r["n"] for r in beginnings) == [1] * 500 + [100] * 3
+    leaves = [pa.record_batch({"part": [0, 0], "lang": ["en", None], "phrase": ["the end", f"w{i}"], "n": [2, 1], "whole_from": [1, 1]}) for i in range(100)]
+    summed = [r for batch in phrases.added_up(iter(leaves)) for r in batch.to_pylist()]
+    assert [r["n"] for r in summed if r["phrase"] == "the end"] == [200]
+    assert sorted(r["phrase"] for r in summed if r["lang"] is None) == sorted(f"w{i}" for i in range(100))
+    assert list(phrases.added_up(iter([]))) == list(phrases.count_beginnings(iter([]))) == []
+
+
 @pytest.mark.parametrize("heavy, places", [(250_000, 2_000_000), (40, 300)])
 def test_collocations_equal_plain_counts(spark, monkeypatch, heavy, places):
     monkeypatch.setattr(phrases, "HEAVY", heavy)
